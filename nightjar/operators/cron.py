@@ -18,15 +18,20 @@ ENTRY_COLUMNS = ("host", "line_no", *L.SCHEDULE_FIELDS, "command")
 
 # --- cron system log -------------------------------------------------------------
 
+def cron_launches_stream(syslog: DataFrame) -> DataFrame:
+    """Launch fields of every 'CMD' line with its ``received_at``; other lines
+    dropped, repeats kept (usable on a streaming DataFrame)."""
+    f = L.cron_launch_fields(F.col("line"), F.col("received_at"))
+    return (syslog.select(*[f[c].alias(c) for c in LAUNCH_COLUMNS], "received_at")
+            .filter(F.col("fired_at").isNotNull()))
+
+
 def cron_launches(syslog: DataFrame) -> DataFrame:
     """Command launches of the cron log, one row per distinct launch.
 
     Only 'CMD' lines count; repeated rows collapse in a partial aggregate.
     """
-    f = L.cron_launch_fields(F.col("line"), F.col("received_at"))
-    return (syslog.select(*[f[c].alias(c) for c in LAUNCH_COLUMNS])
-            .filter(F.col("fired_at").isNotNull())
-            .distinct())
+    return cron_launches_stream(syslog).select(*LAUNCH_COLUMNS).distinct()
 
 
 def tail_per_host(syslog: DataFrame, n: int = 10) -> DataFrame:

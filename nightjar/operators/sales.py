@@ -27,13 +27,15 @@ SALES_COLUMNS = ("order_id", "line_no", "order_no", "order_date", "status", "buy
                  "category", "qty", "price", "discount_pct", "amount")
 
 
-def latest_per_key(df: DataFrame, keys, order_col: str) -> DataFrame:
-    """Per key the row with the greatest ``order_col`` (ties must be copies).
+def latest_per_key(df: DataFrame, keys, order_col: str, earliest: bool = False) -> DataFrame:
+    """Per key the row with the greatest ``order_col`` (the least when
+    ``earliest``); ties must be copies.
 
     ``row_number() = 1`` lets Spark insert a partial group limit before the
     shuffle, so repeated loads are reduced map-side.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    order = F.col(order_col).asc() if earliest else F.col(order_col).desc()
+    w = Window.partitionBy(*keys).orderBy(order)
     return (df.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
             .drop("_rn"))

@@ -20,10 +20,11 @@ from nightjar.functions import logs as L
 from nightjar.functions.dates import (as_date, as_datetime, check_window, month_bounds,
                                       trailing_months)
 from nightjar.operators import cron as C
-from nightjar.operators.sales import LINE_COLUMNS, SALES_COLUMNS, latest_per_key, sales_lines, sales_rows
+from nightjar.operators.sales import LINE_COLUMNS, SALES_COLUMNS, sales_lines, sales_rows
 from nightjar.plans import audit, extracts, quality
 from nightjar.plans.common import DEFAULT_SINCE, DEFAULT_WINDOW
 from nightjar.session import new_run_dir
+from nightjar.sinks.merge import merge_latest
 from nightjar.sinks.publish import PublishError, publish, read_published
 from nightjar.sinks.sheets import read_sheets, write_sheets
 from nightjar.sinks.text import append_lines
@@ -454,14 +455,8 @@ def merge_line_loads(table: VersionedTable, loads: DataFrame, buckets: int = LIN
     line_no) the load with the greatest ``loaded_at`` wins.  Only the hash
     buckets of order ids present in ``loads`` are rewritten, in one commit.
     Re-applying a load changes nothing (copies collapse)."""
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-    incoming = loads.select(*LINE_COLUMNS).withColumn("bucket", bucket)
-    touched = [str(r[0]) for r in incoming.select("bucket").distinct().collect()]
-    version = table.current()
-    old = table.read(version, touched) if version.parts else None
-    both = incoming if old is None else old.select(*LINE_COLUMNS, "bucket").unionByName(incoming)
-    merged = latest_per_key(both, ["order_id", "line_no"], "loaded_at")
-    table.commit(merged, touched, base=version)
+    merge_latest(table, loads.select(*LINE_COLUMNS), ["order_id", "line_no"], "loaded_at",
+                 ["order_id"], buckets)
 
 
 def lines_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
