@@ -388,7 +388,8 @@ GROUP BY m.month_start
 
 # --- incremental merge of changed orders ----------------------------------------------------
 
-ORDER_MONTH = F.trunc(F.to_date("order_ts"), "MM")
+def _order_month():
+    return F.trunc(F.to_date("order_ts"), "MM")
 
 
 def merge_order_changes(table: VersionedTable, changes: DataFrame) -> None:
@@ -404,13 +405,13 @@ def merge_order_changes(table: VersionedTable, changes: DataFrame) -> None:
     version = table.current()
     current = table.read(version)
     keys = changes.select("order_id").distinct()
-    touched_new = changes.filter(F.col("deleted_at").isNull()).select(ORDER_MONTH.alias("month"))
+    touched_new = changes.filter(F.col("deleted_at").isNull()).select(_order_month().alias("month"))
     months = touched_new
     if current is not None:
         months = months.unionByName(current.join(keys, "order_id", "left_semi").select("month"))
     touched = [r[0] for r in months.distinct().collect()]
     names = [m.isoformat() if m is not None else "__HIVE_DEFAULT_PARTITION__" for m in touched]
-    upserts = changes.filter(F.col("deleted_at").isNull()).drop("change").withColumn("month", ORDER_MONTH)
+    upserts = changes.filter(F.col("deleted_at").isNull()).drop("change").withColumn("month", _order_month())
     kept = None
     if current is not None and names:
         kept = table.read(version, names).join(keys, "order_id", "left_anti")
@@ -431,7 +432,7 @@ def run_orders_incremental_merge(spark: SparkSession, tables_dir: str, root: str
         t = F.lit(as_datetime(since)).cast("timestamp_ntz")
         seed = orders.filter((F.col("updated_at") <= t)
                              & (F.col("deleted_at").isNull() | (F.col("deleted_at") > t)))
-        version = table.commit(seed.withColumn("month", ORDER_MONTH), [], {"watermark": str(as_datetime(since))})
+        version = table.commit(seed.withColumn("month", _order_month()), [], {"watermark": str(as_datetime(since))})
     watermark = version.props.get("watermark") or str(as_datetime(since))
     merge_order_changes(table, extracts.changed_since(orders, watermark))
     return table.read().select(*extracts.ORDER_COLUMNS)
