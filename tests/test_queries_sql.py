@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from comparison import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from nightjar.plans import audit, extracts, jobs, quality, reports
 
 PAIRS = [
