@@ -28,7 +28,7 @@ from nightjar.sinks.merge import merge_latest
 from nightjar.sinks.publish import PublishError, publish, read_published
 from nightjar.sinks.sheets import read_sheets, write_sheets
 from nightjar.sinks.text import append_lines
-from nightjar.sinks.versioned import VersionedTable
+from nightjar.sinks.versioned import NULL_PARTITION, VersionedTable
 from nightjar.sources.tables import DICTIONARY_TABLES, Tables, read_table
 
 Echo = Callable[[str], None]
@@ -410,7 +410,7 @@ def merge_order_changes(table: VersionedTable, changes: DataFrame) -> None:
     if current is not None:
         months = months.unionByName(current.join(keys, "order_id", "left_semi").select("month"))
     touched = [r[0] for r in months.distinct().collect()]
-    names = [m.isoformat() if m is not None else "__HIVE_DEFAULT_PARTITION__" for m in touched]
+    names = [m.isoformat() if m is not None else NULL_PARTITION for m in touched]
     upserts = changes.filter(F.col("deleted_at").isNull()).drop("change").withColumn("month", _order_month())
     kept = None
     if current is not None and names:
