@@ -53,10 +53,9 @@ def approx_top_products(spark: SparkSession, tables_dir: str, min_share: float =
     """
     lines = read_table(spark, tables_dir, "order_lines")
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
+    total = counts.agg(F.sum("n")).scalar()
     return (counts.filter(F.col("product_id").isNotNull())
-            .crossJoin(F.broadcast(total))
-            .withColumn("share", F.col("n") / F.col("total"))
+            .withColumn("share", F.col("n") / total)
             .filter(F.col("share") >= min_share)
             .select("product_id", "share"))
 
