@@ -96,27 +96,50 @@ CRON_CMD = (r"^(" + "|".join(MONTHS) + r") ( \d|\d{2}) (\d{2}):(\d{2}):(\d{2}) (
             r"CRON\[(\d+)\]: \(([^)]*)\) CMD \((.*)\)$")
 
 
-def cron_launch_fields(line, received_at) -> dict[str, Column]:
-    """Fields of a cron 'CMD' line; ``fired_at`` is null for any other line.
+# Groups of a matched line are written out between these separators, so one
+# regex pass yields all of them; the character does not occur in syslog text.
+CRON_SEP = "\u0001"
+
+
+def cron_launch_match(line) -> Column:
+    """One regex pass over a cron log line: for a 'CMD' line, its nine groups
+    each preceded by ``CRON_SEP``; any other line comes back unchanged."""
+    replacement = "".join(f"{CRON_SEP}${i}" for i in range(1, 10))
+    return F.regexp_replace(_col(line), CRON_CMD, replacement)
+
+
+def cron_launch_parts(line, match) -> Column:
+    """The nine groups of a 'CMD' line as an array, null for other lines.
+
+    ``match`` is ``cron_launch_match(line)``; it differs from the line exactly
+    when the line matched, because the literal text of the line is replaced.
+    """
+    m = _col(match)
+    return F.when(m != _col(line), F.split(F.substring(m, 2, 1 << 30), CRON_SEP, 9))
+
+
+def cron_launch_fields(parts, received_at) -> dict[str, Column]:
+    """Fields of a cron 'CMD' line from ``cron_launch_parts``; ``fired_at``
+    is null for any other line.
 
     The syslog line carries no year: it is the year of ``received_at``, less
     one when the line's month is later than the month it was received in.
     """
-    text = _col(line)
-    ok = text.rlike(CRON_CMD)
+    p = _col(parts)
 
     def part(i):
-        return F.when(ok, F.regexp_extract(text, CRON_CMD, i))
+        return p[i - 1]
 
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(1)).cast("int")
     recv = _col(received_at)
     year = F.year(recv) - F.when(month > F.month(recv), 1).otherwise(0)
+    second = part(5).try_cast("int")
     fired = F.try_make_timestamp_ntz(
         year, month, F.trim(part(2)).try_cast("int"), part(3).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"))
+        part(4).try_cast("int"), second)
     return {
         "host": part(6),
-        "fired_at": F.when(ok & (part(5).try_cast("int") < 60), fired),
+        "fired_at": F.when(second < 60, fired),
         "pid": part(7).try_cast("int"),
         "user": part(8),
         "command": part(9),

@@ -21,8 +21,14 @@ ENTRY_COLUMNS = ("host", "line_no", *L.SCHEDULE_FIELDS, "command")
 def cron_launches_stream(syslog: DataFrame) -> DataFrame:
     """Launch fields of every 'CMD' line with its ``received_at``; other lines
     dropped, repeats kept (usable on a streaming DataFrame)."""
-    f = L.cron_launch_fields(F.col("line"), F.col("received_at"))
-    return (syslog.select(*[f[c].alias(c) for c in LAUNCH_COLUMNS], "received_at")
+    matched = (syslog.select("received_at", "line", L.cron_launch_match(F.col("line")).alias("_m"))
+               # exploding a one-element array keeps the filter below from being
+               # pushed into this projection, which would repeat the regex pass
+               # once for every field the filter reads
+               .withColumn("_m", F.explode(F.array("_m"))))
+    parts = matched.select("received_at", L.cron_launch_parts(F.col("line"), F.col("_m")).alias("_p"))
+    f = L.cron_launch_fields(F.col("_p"), F.col("received_at"))
+    return (parts.select(*[f[c].alias(c) for c in LAUNCH_COLUMNS], "received_at")
             .filter(F.col("fired_at").isNotNull()))
 
 
