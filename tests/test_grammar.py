@@ -113,6 +113,18 @@ def test_cron_lines_and_year_rollover(spark):
     assert got[1].fired_at == dt.datetime(2020, 10, 1, 0, 1) and got[1].user == "etl"
 
 
+def test_cron_commands_keep_special_characters(spark):
+    # made-up cron log lines whose commands hold replacement and regex syntax
+    commands = [r"echo $1 \\$2 && sed 's/a\\(b\\)/\\1/' f", "run (x) | tee >(cat)", "a\tb  c "]
+    rows = [(dt.datetime(2020, 10, 2, 5, 0, 1), "h", f"Oct  2 05:00:00 h CRON[{20 + i}]: (etl) CMD ({c})")
+            for i, c in enumerate(commands)]
+    rows.append((dt.datetime(2020, 10, 2, 5, 0, 1), "h", "Oct  2 05:00:61 h CRON[30]: (etl) CMD (late)"))
+    df = spark.createDataFrame(rows, "received_at timestamp_ntz, host string, line string")
+    got = sorted(C.cron_launches(df).collect(), key=lambda r: r.pid)
+    assert [r.command for r in got] == commands
+    assert {r.fired_at for r in got} == {dt.datetime(2020, 10, 2, 5, 0)}
+
+
 @pytest.mark.parametrize("text,ok", [
     ("2024-01-01-00-00-07", True), (" 2024-01-01-00-00-07 ", True), ("2024-02-30-00-00-00", False),
     ("2024-01-01-24-00-00", False), ("2024-01-01-00-00-60", False), ("2024-01-01-00", False),
