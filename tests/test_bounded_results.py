@@ -12,6 +12,7 @@ import xml.etree.ElementTree as ET
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from nightjar.plans import approx, jobs, models, quality
 from nightjar.sinks.publish import PublishError, publish, read_published
@@ -268,3 +269,24 @@ def test_run_failure_risk_is_a_probability(spark, sf_small):
     for c in score:
         if pd.api.types.is_float_dtype(risk[c]):
             assert risk[c].dropna().between(0, 1).all(), c
+
+
+def test_xml_files_round_trip(spark, sf_small, tmp_path):
+    from nightjar.sinks.xml import write_xml
+    from nightjar.sources.xml import read_xml
+
+    orders = spark.read.parquet(os.path.join(sf_small, "sale_orders.parquet"))
+    fields = quality.delivery_fields(orders)
+    rows = fields.select("order_id", "city", F.struct(F.col("slot_from").alias("_from"),
+                                                       F.col("slot_to").alias("_to")).alias("slot"),
+                         "floor", "lift")
+    path = str(tmp_path / "delivery_xml")
+    write_xml(rows, path, "delivery", "deliveries")
+    back = read_xml(spark, path, "delivery",
+                    "order_id bigint, city string, slot struct<_from: string, _to: string>, "
+                    "floor int, lift boolean")
+    expected = {(r[0], r[1], r[2], r[3], r[4], r[5]) for r in fields.collect()}
+    got = {(r.order_id, r.city, r.slot._from if r.slot else None, r.slot._to if r.slot else None,
+            r.floor, r.lift) for r in back.collect()}
+    assert back.count() == fields.count()
+    assert got == expected
