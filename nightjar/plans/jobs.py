@@ -24,7 +24,7 @@ from nightjar.operators.sales import LINE_COLUMNS, SALES_COLUMNS, sales_lines, s
 from nightjar.plans import audit, extracts, quality
 from nightjar.plans.common import DEFAULT_SINCE, DEFAULT_WINDOW
 from nightjar.session import new_run_dir
-from nightjar.sinks.merge import merge_latest
+from nightjar.sinks.merge import merge_line_loads
 from nightjar.sinks.publish import PublishError, publish, read_published
 from nightjar.sinks.sheets import read_sheets, write_sheets
 from nightjar.sinks.text import append_lines
@@ -448,18 +448,6 @@ ORDERS_INCREMENTAL_MERGE_SQL = "SELECT * FROM sale_orders WHERE deleted_at IS NU
 
 # --- current state of order lines ------------------------------------------------------------
 
-LINE_BUCKETS = 64
-
-
-def merge_line_loads(table: VersionedTable, loads: DataFrame, buckets: int = LINE_BUCKETS) -> None:
-    """Merge line loads into the stored current state: per (order_id,
-    line_no) the load with the greatest ``loaded_at`` wins.  Only the hash
-    buckets of order ids present in ``loads`` are rewritten, in one commit.
-    Re-applying a load changes nothing (copies collapse)."""
-    merge_latest(table, loads.select(*LINE_COLUMNS), ["order_id", "line_no"], "loaded_at",
-                 ["order_id"], buckets)
-
-
 def lines_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every order line after merging the loads in two
     batches (before and from 2020) and re-applying the second batch."""

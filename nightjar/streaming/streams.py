@@ -22,7 +22,7 @@ from nightjar.operators import cron as C
 from nightjar.operators import runlog as R
 from nightjar.operators.ranges import range_join
 from nightjar.operators.sales import LINE_COLUMNS
-from nightjar.sinks.merge import BatchLog, bucket_of, merge_latest
+from nightjar.sinks.merge import BatchLog, bucket_of, merge_latest, merge_line_loads
 from nightjar.sinks.versioned import VersionedTable
 
 BUCKETS = 64
@@ -85,8 +85,7 @@ def start_line_upserts(loads: DataFrame, state_root: str, checkpoint: str, order
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         state = VersionedTable(spark, f"{state_root}/lines", "bucket")
-        touched = merge_latest(state, df.select(*LINE_COLUMNS), ["order_id", "line_no"], "loaded_at",
-                               ["order_id"], BUCKETS)
+        touched = merge_line_loads(state, df)
         if orders is None or not touched:
             return
         live = (orders.filter(F.col("deleted_at").isNull() & F.col("order_ts").isNotNull())

@@ -290,3 +290,32 @@ def test_xml_files_round_trip(spark, sf_small, tmp_path):
             r.floor, r.lift) for r in back.collect()}
     assert back.count() == fields.count()
     assert got == expected
+
+
+def test_line_state_rewrites_only_touched_id_ranges(spark, sf_small, tmp_path):
+    from nightjar.sinks.merge import merge_line_loads
+    from nightjar.sinks.versioned import VersionedTable
+
+    lines = spark.read.parquet(os.path.join(sf_small, "order_lines.parquet"))
+    table = VersionedTable(spark, str(tmp_path / "lines"), "bucket")
+    n = lines.count()
+    touched_all = merge_line_loads(table, lines, lines_per_part=max(1, n // 8))
+    span = int(table.current().props["order_id_span"])
+    assert len(touched_all) >= 4
+
+    # a later load of the newest orders only rewrites the ranges holding them
+    top = lines.agg(F.max("order_id")).first()[0]
+    recent = lines.filter(F.col("order_id") > top - span // 2)
+    touched = merge_line_loads(table, recent, lines_per_part=1)
+    assert int(table.current().props["order_id_span"]) == span
+    assert 1 <= len(touched) <= 2 and set(touched) <= set(touched_all)
+
+    pdl = _pd(sf_small, "order_lines")
+    pdl = pdl.sort_values("loaded_at", ascending=False, kind="stable")
+    expected = pdl.drop_duplicates(["order_id", "line_no"], keep="first")
+    got = table.read().toPandas()
+    assert len(got) == len(expected)
+    assert not got.duplicated(["order_id", "line_no"]).any()
+    merged = got.merge(expected, on=["order_id", "line_no"], suffixes=("", "_e"))
+    assert len(merged) == len(expected)
+    assert (merged["loaded_at"] == merged["loaded_at_e"]).all()
