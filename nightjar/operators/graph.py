@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 def min_label_components(links: DataFrame, records: DataFrame) -> DataFrame:
     """(id, component) for every record: the smallest id reachable through
     shared keys.  ``links`` has columns (id, key); ``records`` has id."""
-    links = links.select("id", "key").filter(F.col("key").isNotNull()).distinct()
+    # written once: every round joins the same links, which need not be
+    # derived again from the records each time
+    links = links.select("id", "key").filter(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
     labels = records.select("id").distinct().withColumn("component", F.col("id"))
     labels = labels.checkpoint(eager=True)
     while True:
