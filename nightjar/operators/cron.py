@@ -62,7 +62,9 @@ def schedule_candidates(schedule_lines: DataFrame) -> DataFrame:
     range; lists, ranges and steps are rejected.
     """
     toks = L.schedule_tokens(F.col("line"))
-    c = schedule_lines.withColumn("_tok", toks)
+    # the one-element explode keeps the filters below from being pushed into
+    # this projection, which would tokenize the line once per field they read
+    c = schedule_lines.withColumn("_tok", F.explode(F.array(toks)))
     candidate = (F.size("_tok") >= 6) & F.col("_tok")[0].rlike(r"^[0-9*,/\-]+$")
     c = c.filter(candidate)
     valid = F.lit(True)
