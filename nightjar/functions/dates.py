@@ -96,9 +96,10 @@ def parse_stamp(text_col) -> Column:
     pattern = r"^(\d{4})-(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})$"
     ok = t.rlike(pattern)
 
-    def part(i):
-        return F.regexp_extract(t, pattern, i).try_cast("int")
+    # once the shape is checked every field sits at a fixed position
+    def part(pos, n):
+        return F.substring(t, pos, n).try_cast("int")
 
-    sec = part(6)
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), sec)
+    sec = part(18, 2)
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec)
     return F.when(ok & (sec < 60), ts)
