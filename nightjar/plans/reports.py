@@ -129,6 +129,55 @@ WHERE t.rank <= 10
 """)
 
 
+# --- ABC classes of products ------------------------------------------------------------------
+
+# Cumulative revenue shares closing class A and class B.
+ABC_LIMITS = (0.80, 0.95)
+
+
+def product_abc_classes(spark: SparkSession, tables_dir: str, limits=ABC_LIMITS) -> DataFrame:
+    """ABC classes of the products sold in each month.
+
+    Products with positive revenue in a month are ranked by revenue (ties by
+    product id).  A product is in class A while the share of the month's
+    revenue taken by the products ranked above it is below 80%, in B while
+    it is below 95%, else in C; so the product crossing a limit still joins
+    the higher class.  ``cum_share`` is the share up to and including the
+    product.  The ranking runs on the per-(month, product) aggregate, so a
+    month's task holds at most one row per catalogue product.
+    """
+    a_limit, b_limit = limits
+    per_product = (_fact(spark, tables_dir).filter(F.col("product_id").isNotNull())
+                   .groupBy("month", "product_id").agg(revenue().alias("revenue"))
+                   .filter(F.col("revenue") > 0))
+    order = Window.partitionBy("month").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (per_product
+              .withColumn("rank", F.row_number().over(order).cast("int"))
+              .withColumn("_upto", F.sum("revenue").over(running))
+              .withColumn("_total", F.sum("revenue").over(Window.partitionBy("month"))))
+    before = (F.col("_upto") - F.col("revenue")) / F.col("_total")
+    abc = F.when(before < a_limit, "A").when(before < b_limit, "B").otherwise("C")
+    return ranked.select("month", "product_id", "revenue", "rank",
+                         (F.col("_upto") / F.col("_total")).alias("cum_share"),
+                         abc.alias("abc_class"))
+
+
+PRODUCT_ABC_CLASSES_SQL = with_sales("""
+SELECT month, product_id, revenue, CAST(rank AS INTEGER) AS rank, upto / total AS cum_share,
+       CASE WHEN (upto - revenue) / total < 0.80 THEN 'A'
+            WHEN (upto - revenue) / total < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM (SELECT month, product_id, revenue,
+             row_number() OVER (PARTITION BY month ORDER BY revenue DESC, product_id ASC) AS rank,
+             sum(revenue) OVER (PARTITION BY month ORDER BY revenue DESC, product_id ASC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+             sum(revenue) OVER (PARTITION BY month) AS total
+      FROM (SELECT month, product_id, coalesce(sum(amount), 0) AS revenue FROM sales
+            WHERE product_id IS NOT NULL GROUP BY month, product_id)
+      WHERE revenue > 0)
+""")
+
+
 # --- delivery share -----------------------------------------------------------------------
 
 def delivery_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ exact round trip or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import xml.etree.ElementTree as ET
@@ -319,3 +320,42 @@ def test_line_state_rewrites_only_touched_id_ranges(spark, sf_small, tmp_path):
     merged = got.merge(expected, on=["order_id", "line_no"], suffixes=("", "_e"))
     assert len(merged) == len(expected)
     assert (merged["loaded_at"] == merged["loaded_at_e"]).all()
+
+
+def test_abc_classes_on_small_month(spark, sf_small, tmp_path):
+    from nightjar.plans import reports
+
+    # made-up orders and line loads for one month
+    orders_schema = spark.read.parquet(os.path.join(sf_small, "sale_orders.parquet")).schema
+    lines_schema = spark.read.parquet(os.path.join(sf_small, "order_lines.parquet")).schema
+    ts = dt.datetime(2020, 10, 5, 12, 0)
+    later = dt.datetime(2020, 10, 6, 9, 0)
+
+    def order(order_id, deleted_at=None):
+        row = dict.fromkeys(orders_schema.fieldNames())
+        row.update(order_id=order_id, order_no=str(order_id), manager_code="m1", order_ts=ts,
+                   status="new", currency="RUB", updated_at=ts, deleted_at=deleted_at)
+        return row
+
+    def line(order_id, line_no, product_id, amount, loaded_at=ts):
+        row = dict.fromkeys(lines_schema.fieldNames())
+        row.update(order_id=order_id, line_no=line_no, product_id=product_id, qty=1.0, price=amount,
+                   discount_pct=0.0, amount=amount, vat_rate=20, loaded_at=loaded_at)
+        return row
+
+    orders = [order(1), order(2), order(3, deleted_at=later)]
+    lines = [
+        line(1, 1, 10, 50.0), line(1, 2, 11, 30.0),
+        line(1, 3, 12, 4.0), line(1, 3, 12, 5.0, later),      # corrected load: 5 counts
+        line(2, 1, 12, 5.0), line(2, 1, 12, 5.0),              # repeated load counts once
+        line(2, 2, 13, 10.0), line(2, 3, 14, -5.0),            # product 14 only returned
+        line(2, 4, None, 7.0), line(3, 1, 15, 99.0),           # no product; deleted order
+    ]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(orders, orders_schema).write.parquet(str(folder / "sale_orders.parquet"))
+    spark.createDataFrame(lines, lines_schema).write.parquet(str(folder / "order_lines.parquet"))
+
+    got = sorted((r.product_id, r.rank, r.revenue, round(r.cum_share, 9), r.abc_class)
+                 for r in reports.product_abc_classes(spark, str(folder)).collect())
+    assert got == [(10, 1, 50.0, 0.5, "A"), (11, 2, 30.0, 0.8, "A"),
+                   (12, 3, 10.0, 0.9, "B"), (13, 4, 10.0, 1.0, "B")]

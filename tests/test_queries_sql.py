@@ -12,7 +12,8 @@ PAIRS = [
     (extracts, "orders_per_window"), (extracts, "orders_with_tags"), (extracts, "orders_tags_long"),
     (extracts, "table_shapes"), (extracts, "orders_changed_since"),
     (reports, "monthly_sales_by_shop"), (reports, "monthly_sales_by_category"),
-    (reports, "buyer_monthly_revenue"), (reports, "top_products_per_month"), (reports, "delivery_share"),
+    (reports, "buyer_monthly_revenue"), (reports, "top_products_per_month"),
+    (reports, "product_abc_classes"), (reports, "delivery_share"),
     (reports, "returns_report"), (reports, "month_close_summary"), (reports, "tag_counts_per_month"),
     (reports, "status_by_month"), (reports, "currency_mix_by_month"), (reports, "new_vs_repeat_buyers"),
     (reports, "buyer_cohort_retention"), (reports, "late_lines_per_month"), (reports, "buyer_rfm"),
