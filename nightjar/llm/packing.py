@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,7 +33,6 @@ from nightjar.sources.tables import read_table
 WINDOW = 2048
 END_ID = 1
 MAX_OPEN = 4096
-CACHED_WORDS = 400_000
 _ROWS_OUT = 2000
 
 # The split pattern that belongs to the vocabulary's rank file.
@@ -43,32 +41,15 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
-class Encoder(dict):
-    """Byte-pair ids of texts as little-endian 32-bit integers.  The vocabulary
-    never joins a word with the blank after it, so words are looked up one by
-    one; a text with longer runs of blanks is encoded whole."""
-
-    _blanks = re.compile(r"\s | \s")
+class Encoder:
+    """Byte-pair ids of texts as little-endian 32-bit integers."""
 
     def __init__(self, ranks: bytes):
-        super().__init__()
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self._plain(" " + word)
-        return ids
-
-    def _plain(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
-
     def encode(self, text: str) -> bytes:
-        if self._blanks.search(text):
-            return self._plain(text)
-        first, *words = text.split(" ")
-        return self._plain(first) + b"".join(map(self.__getitem__, words))
+        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
 
 
 @lru_cache(1)
