@@ -18,6 +18,8 @@ _PIECE_WORDS = 250_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that end a word where only letters count; all beyond ASCII count as letters.
+NO_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CODES = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 64, 256, np.uint64) | np.uint64(1)
@@ -25,12 +27,13 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Texts ``first`` to ``last`` of a column: their bytes, and per word its
-    text (counted from ``first``), byte span and 64-bit hash."""
+    """Texts ``first`` to ``last`` of a column: their bytes and offsets there,
+    and per word its text (counted from ``first``), byte span and 64-bit hash."""
 
     first: int
     last: int
     data: np.ndarray
+    offsets: np.ndarray
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -40,6 +43,12 @@ class Words(NamedTuple):
         """Index of the first word of every text, and the number of words."""
         return np.searchsorted(self.text, np.arange(self.last - self.first + 1))
 
+    def characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every word in code points of its text."""
+        points = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
+        before = points[self.offsets[self.text]]
+        return points[self.start] - before, points[self.end] - before
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: close inputs give unrelated outputs."""
@@ -64,9 +73,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
+def words_of(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES, breaks: np.ndarray = _SPACE) -> Iterator[Words]:
     """All words of a text column, in blocks of whole texts of about
-    ``block_bytes``; a longer text is a block of its own."""
+    ``block_bytes``; a longer text is a block of its own.  ``breaks`` marks the
+    bytes between words."""
     if not len(texts):
         return
     data, offsets = utf8(texts)
@@ -74,13 +84,13 @@ def words_of(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTE
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
         block = data[offsets[first]:offsets[last]]
-        yield _words(first, last, _LOWER[block] if lower else block, offsets[first:last + 1] - offsets[first])
+        yield _words(first, last, _LOWER[block] if lower else block, offsets[first:last + 1] - offsets[first], breaks)
         first = last
 
 
-def _words(first: int, last: int, data: np.ndarray, offsets: np.ndarray) -> Words:
+def _words(first: int, last: int, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
     begins[edges] = inside[edges + 1]
@@ -93,4 +103,4 @@ def _words(first: int, last: int, data: np.ndarray, offsets: np.ndarray) -> Word
         place = np.arange(int(n.sum())) - np.repeat(heads, n)
         codes = _CODES[data[place + np.repeat(s, n)]] * powers(_BASE, int(n.max()))[place]
         hashes[at:at + _PIECE_WORDS] = mix(np.add.reduceat(codes, heads) + n.astype(np.uint64))
-    return Words(first, last, data, np.searchsorted(offsets, start, "right") - 1, start, end, hashes)
+    return Words(first, last, data, offsets, np.searchsorted(offsets, start, "right") - 1, start, end, hashes)
