@@ -53,7 +53,7 @@ class Encoder:
 
 
 @lru_cache(1)
-def _encoder(ranks: bytes) -> Encoder:
+def load_encoder(ranks: bytes) -> Encoder:
     return Encoder(ranks)
 
 
@@ -165,7 +165,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, keep: list[str], window: in
     names = [*keep, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = _encoder(ranks.value), Packer(window, max_open)
+        encoder, packer = load_encoder(ranks.value), Packer(window, max_open)
         end, sequence = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 40
         types = None
 
