@@ -38,7 +38,7 @@ def _part(print_: Column, k: int) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the different paragraphs of two fingerprinted texts that both
-    have: 1 for equal texts, 0 if they have none in common."""
+    have, however often: 1 for equal texts, 0 if they have none in common."""
     x, y = _part(a, 3), _part(b, 3)
     return F.when(F.split_part(a, F.lit("|"), F.lit(1)) == F.split_part(b, F.lit("|"), F.lit(1)), F.lit(1.0)).otherwise(
         F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)))

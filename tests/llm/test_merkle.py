@@ -33,4 +33,4 @@ def test_fingerprints_and_edits(spark):
     assert 0.97 < found[0].near < 1 and [r.near for r in found[1:6]] == [1, 1, 0, 1 / 3, 0]
     pieces = re.split(r"(?<=[.\n])(?!\Z)", text)
     assert found[0].changed == [i for i, p in enumerate(pieces) if "Sentence 17 " in p or "Sentence 202 " in p]
-    assert found[1].changed == [] and found[7].near < 1
+    assert found[1].changed == [] and found[7].near == 1  # the same paragraphs, more often
