@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.llm.words import Words, mix, powers, words_of
+from nightjar.session import new_run_dir
 from nightjar.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -34,6 +35,14 @@ _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table below the shared folder: it is read more than once, and
+    Parquet takes half the room of a checkpoint."""
+    path = new_run_dir(df.sparkSession, "passages")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Runs:
     """Hashes of runs of words by running sums: any run in constant time."""
 
@@ -99,17 +108,16 @@ def repeated_runs(rows: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED_
                      pa.array(runs.hash(start, start + window).view(np.int64)), pa.array((start - bounds[text - part.first]).astype(np.int32))],
                     names=["row", "doc_id", "anchor", "hash", "first"])
 
-    found = rows.select("text", "row", "doc_id").filter("doc_id is not null").mapInArrow(
-        seeds, "row long, doc_id long, anchor long, whole long, first int, n int").checkpoint()
+    found = _stored(rows.select("text", "row", "doc_id").filter("doc_id is not null").mapInArrow(
+        seeds, "row long, doc_id long, anchor long, whole long, first int, n int"))
     kinds = found.groupBy("anchor", "whole").agg(F.min("doc_id").alias("smallest"))
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor", F.lit(True).alias("mixed"))
     known = found.join(kinds.join(mixed, "anchor", "left"), ["anchor", "whole"])
-    marked = (known.filter("doc_id > smallest or mixed").select("row", "anchor", "first", "n", (F.col("doc_id") > F.col("smallest")).alias("settled"))
-              .checkpoint())
+    marked = _stored(known.filter("doc_id > smallest or mixed").select("row", "anchor", "first", "n", (F.col("doc_id") > F.col("smallest")).alias("settled")))
 
     unclear = marked.filter("not settled").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n")).alias("at"))
-    windows = (rows.join(unclear, "row").select("text", "row", "doc_id", "at")
-               .mapInArrow(extend, "row long, doc_id long, anchor long, hash long, first int").checkpoint())
+    windows = _stored(rows.join(unclear, "row").select("text", "row", "doc_id", "at")
+                      .mapInArrow(extend, "row long, doc_id long, anchor long, hash long, first int"))
     smallest = (windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("greatest"))
                 .filter("smallest < greatest").drop("greatest"))
     single = windows.join(smallest, ["anchor", "hash"]).filter("doc_id > smallest").select("row", "first", F.lit(1).alias("n"))
