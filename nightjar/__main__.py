@@ -48,8 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--to", dest="month_to", type=dt.date.fromisoformat)
     args = parser.parse_args(argv)
 
+    if (args.start is None) != (args.end is None):
+        parser.error("give both --start and --end or neither")
     spark = build_session()
-    window = [d for d in (args.start, args.end) if d is not None]
+    window = (args.start, args.end)
     if args.job == "sales":
         jobs.run_sales_extract(spark, args.tables, args.out, *window)
     elif args.job == "orders-with-tags":

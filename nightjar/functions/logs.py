@@ -26,7 +26,7 @@ PROMPT = r"^(?:\(\w+\) )?\[[^\]\s@]+@[^\]\s]+ [^\]]*\][$#] (.+)$"
 WINDOW = r"^(\d{4}-\d{2}-\d{2}) \|\| (\d{4}-\d{2}-\d{2})$"
 STEP_MARK = "✔ "
 # a name ending in Error, Exception or Interrupt, then end of line or ': message'
-ERROR = r"^([A-Za-z_][\w.]*(?:Error|Exception|Interrupt))(?:$|: (.*)$)"
+ERROR = r"^((?:[A-Za-z_][\w.]*)?(?:Error|Exception|Interrupt))(?:$|: (.*)$)"
 HTTP_CODE = r"HTTP error: (\d{3})"
 # the step mark a job prints once its file reached the cloud
 UPLOAD_MARK = "выгружено в облако"
@@ -56,7 +56,7 @@ def console_fields(text: Column, kind: Column) -> dict[str, Column]:
         "date_end": F.when(kind == "window", F.try_to_date(F.regexp_extract(text, WINDOW, 2), "yyyy-MM-dd")),
         "step": F.when(kind == "step", F.substring(text, len(STEP_MARK) + 1, 1 << 30)),
         "error_class": F.when(is_error, F.regexp_extract(text, ERROR, 1)),
-        "message": F.when(is_error & text.rlike(r"^[A-Za-z_][\w.]*(?:Error|Exception|Interrupt): "),
+        "message": F.when(is_error & text.rlike(r"^(?:[A-Za-z_][\w.]*)?(?:Error|Exception|Interrupt): "),
                           F.regexp_extract(text, ERROR, 2)),
         "code": F.when(is_error & text.rlike(HTTP_CODE),
                        F.regexp_extract(text, HTTP_CODE, 1).try_cast("int")),

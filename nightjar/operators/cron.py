@@ -71,7 +71,7 @@ def schedule_candidates(schedule_lines: DataFrame) -> DataFrame:
     for i, name in enumerate(L.SCHEDULE_FIELDS):
         c = c.withColumn(name, F.col("_tok")[i])
         valid = valid & L.field_ok(F.col(name), name)
-    return (c.withColumn("valid", valid)
+    return (c.withColumn("valid", F.coalesce(valid, F.lit(False)))
             .withColumn("command", L.schedule_command(F.col("line")))
             .drop("_tok"))
 

@@ -47,7 +47,7 @@ CASE WHEN txt = '***' THEN 'fence'
      WHEN regexp_matches(txt, '^(?:\(\w+\) )?\[[^\]\s@]+@[^\]\s]+ [^\]]*\][$#] (.+)$') THEN 'prompt'
      WHEN regexp_matches(txt, '^(\d{4}-\d{2}-\d{2}) \|\| (\d{4}-\d{2}-\d{2})$') THEN 'window'
      WHEN starts_with(txt, '✔ ') THEN 'step'
-     WHEN regexp_matches(txt, '^([A-Za-z_][\w.]*(?:Error|Exception|Interrupt))(?:$|: (.*)$)') THEN 'error'
+     WHEN regexp_matches(txt, '^((?:[A-Za-z_][\w.]*)?(?:Error|Exception|Interrupt))(?:$|: (.*)$)') THEN 'error'
      ELSE 'other' END
 """
 
@@ -65,9 +65,9 @@ SELECT log_file, line_no, copies, kind,
   CASE WHEN kind = 'window' THEN TRY_CAST(regexp_extract(txt, '^(\d{4}-\d{2}-\d{2})', 1) AS DATE) END AS date_start,
   CASE WHEN kind = 'window' THEN TRY_CAST(regexp_extract(txt, '(\d{4}-\d{2}-\d{2})$', 1) AS DATE) END AS date_end,
   CASE WHEN kind = 'step' THEN substr(txt, 3) END AS step,
-  CASE WHEN kind = 'error' THEN regexp_extract(txt, '^([A-Za-z_][\w.]*(?:Error|Exception|Interrupt))', 1) END AS error_class,
-  CASE WHEN kind = 'error' AND regexp_matches(txt, '^[A-Za-z_][\w.]*(?:Error|Exception|Interrupt): ')
-       THEN regexp_extract(txt, '^[A-Za-z_][\w.]*(?:Error|Exception|Interrupt): (.*)$', 1) END AS message,
+  CASE WHEN kind = 'error' THEN regexp_extract(txt, '^((?:[A-Za-z_][\w.]*)?(?:Error|Exception|Interrupt))', 1) END AS error_class,
+  CASE WHEN kind = 'error' AND regexp_matches(txt, '^(?:[A-Za-z_][\w.]*)?(?:Error|Exception|Interrupt): ')
+       THEN regexp_extract(txt, '^(?:[A-Za-z_][\w.]*)?(?:Error|Exception|Interrupt): (.*)$', 1) END AS message,
   CASE WHEN kind = 'error' AND regexp_matches(txt, 'HTTP error: \d{3}')
        THEN CAST(regexp_extract(txt, 'HTTP error: (\d{3})', 1) AS INTEGER) END AS code
 FROM k)

@@ -39,10 +39,17 @@ def _say(echo: Echo | None, text: str) -> None:
         echo(text)
 
 
+def run_window(date_start, date_end, run_date: dt.date | None = None) -> tuple[dt.date, dt.date]:
+    """The window of a run: both dates as given, or without them the calendar
+    month of ``run_date`` (today).  One date alone is an error."""
+    if (date_start is None) != (date_end is None):
+        raise ValueError("give both dates of a window or none")
+    return month_bounds(run_date or dt.date.today()) if date_start is None else check_window(date_start, date_end)
+
+
 # --- nightly sales extract: sheets + snapshot + publish ------------------------------
 
-def run_sales_extract(spark: SparkSession, tables_dir: str, out_root: str, date_start=DEFAULT_WINDOW[0],
-                      date_end=DEFAULT_WINDOW[1], run_id: str | None = None,
+def run_sales_extract(spark: SparkSession, tables_dir: str, out_root: str, date_start=None, date_end=None, run_id: str | None = None,
                       upload: Callable[[str], None] | None = None, echo: Echo | None = print) -> DataFrame:
     """Extract the window, write it as a Parquet snapshot and as CSV sheets
     into a new run folder, and publish the run.  Returns the published rows.
@@ -51,7 +58,7 @@ def run_sales_extract(spark: SparkSession, tables_dir: str, out_root: str, date_
     A failed publish prints the error line, leaves the previous publish
     visible, records the run as failed and raises ``PublishError``.
     """
-    start, end = check_window(date_start, date_end)
+    start, end = run_window(date_start, date_end)
     _say(echo, f"{start.isoformat()} || {end.isoformat()}")
     rows = extracts.sales_source_extract(spark, tables_dir, start, end)
     run_id = run_id or f"sales_{start}_{end}_{dt.datetime.now():%Y%m%d%H%M%S%f}"
@@ -75,18 +82,17 @@ def run_sales_extract(spark: SparkSession, tables_dir: str, out_root: str, date_
 
 
 def sales_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nightly sales extract job for the default window, published under
+    """The nightly sales extract job for ``DEFAULT_WINDOW``, published under
     a new folder of the shared folder; returns the published rows."""
-    return run_sales_extract(spark, tables_dir, new_run_dir(spark, "sales_source"), echo=None)
+    return run_sales_extract(spark, tables_dir, new_run_dir(spark, "sales_source"), *DEFAULT_WINDOW)
 
 
 # --- orders with tags: sheets + snapshot + publish --------------------------------------
 
-def run_orders_with_tags(spark: SparkSession, tables_dir: str, out_root: str, date_start=DEFAULT_WINDOW[0],
-                         date_end=DEFAULT_WINDOW[1], echo: Echo | None = print) -> DataFrame:
+def run_orders_with_tags(spark: SparkSession, tables_dir: str, out_root: str, date_start=None, date_end=None, echo: Echo | None = print) -> DataFrame:
     """Orders-with-labels extract written as Parquet (tags as a list) and CSV
     sheets (tags as joined text), published as one run."""
-    start, end = check_window(date_start, date_end)
+    start, end = run_window(date_start, date_end)
     _say(echo, f"{start.isoformat()} || {end.isoformat()}")
     rows = extracts.orders_with_tags(spark, tables_dir, start, end)
 
@@ -241,8 +247,8 @@ def heartbeat_parse_job(spark: SparkSession, tables_dir: str, out_root: str | No
 
 # --- trailing two-month refresh -------------------------------------------------------------
 
-def _extract_at(t: Tables, at: dt.datetime) -> DataFrame:
-    return (sales_rows(t.sale_orders, t.order_lines, t.buyers, t.shops, t.products, as_of=at)
+def _extract_at(t: Tables, at: dt.datetime, date_start=None, date_end=None) -> DataFrame:
+    return (sales_rows(t.sale_orders, t.order_lines, t.buyers, t.shops, t.products, date_start, date_end, as_of=at)
             .withColumn("month", F.trunc("order_date", "MM")))
 
 
@@ -270,7 +276,7 @@ def run_last2month_refresh(spark: SparkSession, tables_dir: str, root: str,
     t = Tables(spark, tables_dir)
     table = VersionedTable(spark, root, "month")
     start, end = trailing_months(as_of, months)
-    refresh_window(table, _extract_at(t, as_datetime(as_of)), start, end)
+    refresh_window(table, _extract_at(t, as_datetime(as_of), start, end), start, end)
     return table.read().select(*SALES_COLUMNS)
 
 

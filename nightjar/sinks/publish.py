@@ -81,7 +81,7 @@ def publish(spark: SparkSession, root: str, run_id: str, write: Callable[[str],
         if upload is not None:
             upload(path)
     except Exception as exc:
-        result = PublishResult(run_id, path, None, "failed", f"{type(exc).__name__}: {exc}"[:2000])
+        result = PublishResult(run_id, path, None, "failed", f"{type(exc).__name__}: {exc}")
         _append_manifest(spark, root, result)
         raise PublishError(result.error) from exc
     result = PublishResult(run_id, path, n_rows, "published", None)

@@ -11,23 +11,18 @@ from nightjar.functions.dates import parse_stamp
 from nightjar.operators import cron as C
 from nightjar.operators import runlog as R
 
-# A made-up console transcript of one failed run (user, host and paths invented).
+# Made up for the test: a stock count that loses its database, then a second try
+# that stops at an upload the cloud refuses.
 TRANSCRIPT = [
-    "***",
-    "[user@host ~]$ /opt/env/bin/ipython 'job.py'",
-    "2020-10-01 || 2020-10-31",
-    "substituting dates, exporting",
-    "✔ .read_sql_query",
-    "✔ .to_excel",
-    "✔ .to_pickle",
-    "---------------------------------------------------------------------------",
-    "HTTPResponseError      Traceback (most recent call last)",
-    "~/jobs/job.py in <module>",
-    "     70         print('✔ .to_pickle')",
-    "---> 72         client.put_file(",
-    "     74         print(f'✔ written')",
-    "HTTPResponseError: HTTP error: 423",
-    "***",
+    "(bi) [stock@depot /srv/count]# python -m stock.count --all",
+    "2021-03-01 || 2021-03-07",
+    "✔ shelves listed",
+    "warning: 3 shelves without a label",
+    "Exception: no connection to depot-db",
+    "[stock@depot /srv/count]$ python -m stock.count --resume",
+    "✔ shelves listed",
+    "✔ counts compared",
+    "stock.cloud.UploadError: HTTP error: 507",
 ]
 
 
@@ -38,18 +33,21 @@ def _console(spark, lines, name="/var/log/bi/host-1/sales/20201001_000107.log"):
 
 def test_transcript_kinds_and_outcome(spark):
     typed = R.parse_console(_console(spark, TRANSCRIPT)).orderBy("line_no").collect()
-    kinds = [r.kind for r in typed]
-    assert kinds == ["fence", "prompt", "window", "other", "step", "step", "step", "other", "other",
-                     "other", "other", "other", "other", "error", "fence"]
-    assert typed[0].run_no == 0 and typed[1].run_no == 1 and typed[-1].run_no == 1
-    assert typed[1].command == "/opt/env/bin/ipython 'job.py'"
-    assert typed[2].date_start == dt.date(2020, 10, 1) and typed[2].date_end == dt.date(2020, 10, 31)
-    err = typed[13]
-    assert (err.error_class, err.message, err.code) == ("HTTPResponseError", "HTTP error: 423", 423)
-    out = R.run_outcomes(R.typed_lines(_console(spark, TRANSCRIPT))).collect()
-    assert len(out) == 1
-    o = out[0]
-    assert (o.n_steps, o.last_step, o.uploaded, o.code, o.status) == (3, ".to_pickle", False, 423, "locked")
+    assert [r.kind for r in typed] == ["prompt", "window", "step", "other", "error", "prompt", "step", "step", "error"]
+    assert [r.run_no for r in typed] == [1] * 5 + [2] * 4
+    assert (typed[1].date_start, typed[1].date_end) == (dt.date(2021, 3, 1), dt.date(2021, 3, 7))
+    assert [(r.error_class, r.message, r.code) for r in typed if r.kind == "error"] == [
+        ("Exception", "no connection to depot-db", None), ("stock.cloud.UploadError", "HTTP error: 507", 507)]
+    first, second = sorted(R.run_outcomes(R.typed_lines(_console(spark, TRANSCRIPT))).collect(), key=lambda r: r.run_no)
+    assert (first.command, first.n_steps, first.status) == ("python -m stock.count --all", 1, "failed")
+    assert (second.n_steps, second.last_step, second.uploaded, second.code) == (2, "counts compared", False, 507)
+
+
+@pytest.mark.parametrize("line", ["Exception: x", "Error: x", "Exception", "Interrupt"])
+def test_bare_error_names_fail_a_run(spark, line):
+    made_up = _console(spark, ["[a@b ~]$ run", line])
+    assert [r.kind for r in R.parse_console(made_up).orderBy("line_no").collect()] == ["prompt", "error"]
+    assert [r.status for r in R.run_outcomes(R.typed_lines(made_up)).collect()] == ["failed"]
 
 
 def test_rerun_in_same_file_and_copies(spark):
@@ -83,13 +81,14 @@ def test_schedule_parse_and_expand(spark):
     lines = ["SHELL=/bin/bash", "", "# comment", "1 0 * * * cmd a", "0 2 * * * cmd b",
              "0 3 * * * cmd c", "0\t3  * * *   cmd  d  ", "* * * * * cmd e", "*/5 * * * * cmd f",
              "0 1,2 * * * cmd g", "ls -la /tmp", "#0 1 * * * off", "0 25 * * * bad hour",
-             "0 0 13 * 5 friday or the 13th"]
+             "0 0 13 * 5 friday or the 13th",
+             "99999999999 0 * * * number too large"]
     df = spark.createDataFrame([("h", i + 1, t) for i, t in enumerate(lines)], "host string, line_no int, line string")
     entries = {r.line_no: r for r in C.schedule_entries(df).collect()}
     assert sorted(entries) == [4, 5, 6, 7, 8, 14]
     assert entries[7].command == "cmd  d"
     rejects = sorted(r.line_no for r in C.schedule_rejects(df).collect())
-    assert rejects == [9, 10, 13]
+    assert rejects == [9, 10, 13, 15]
     fires = C.expected_fires(C.schedule_entries(df), dt.date(2020, 11, 1), dt.date(2020, 11, 30))
     per_line = {r.line_no: r["count"] for r in fires.groupBy("line_no").count().collect()}
     assert per_line[4] == 30 and per_line[8] == 30 * 1440
