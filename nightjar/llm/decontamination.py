@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm.words import words_of
+from nightjar.llm.words import small_batches, words_of
 from nightjar.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -206,7 +206,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, keep: list[str], threshold:
                  overlap: float = OVERLAP) -> DataFrame:
     """A row for every document and item it holds: the columns ``keep`` and
     ``FOUND``.  Null and empty texts hold nothing; every repeated row counts."""
-    rows = docs.select(F.col("text").alias("_text"), *keep)
+    rows = small_batches(docs).select(F.col("text").alias("_text"), *keep)
     out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_text").schema), FOUND])
     names = [*keep, *(x.split()[0] for x in FOUND.split(", "))]
     result = None
@@ -238,7 +238,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRE
             for batch in batches:
                 yield batch.filter(pa.array([not held for held in find_items(index, batch.column(at), threshold, overlap)], pa.bool_()))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = small_batches(docs).mapInArrow(run, docs.schema)
     return docs
 
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nightjar.llm.words import small_batches
 from nightjar.sources.tables import read_table
 
 SAMPLE_TEXTS = 64
@@ -174,7 +175,7 @@ def with_language(docs: DataFrame, samples: dict[str, list[str]], keep: list[str
     first language by name, with score 0.
     """
     known = docs.sparkSession.sparkContext.broadcast(tuple((k, tuple(v)) for k, v in sorted(samples.items())))
-    rows = docs.select(F.col("text").alias("_text"), *keep)
+    rows = small_batches(docs).select(F.col("text").alias("_text"), *keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = _languages(known.value)

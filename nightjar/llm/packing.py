@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightjar.llm.words import small_batches
 from nightjar.sources.tables import read_table
 
 WINDOW = 2048
@@ -160,7 +161,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, keep: list[str], window: in
     """
     with open(ranks_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
-    rows = docs.select(F.col("text").alias("_text"), *keep)
+    rows = small_batches(docs).select(F.col("text").alias("_text"), *keep)
     schema = rows.drop("_text").schema
     names = [*keep, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm.words import NO_LETTER, words_of
+from nightjar.llm.words import NO_LETTER, small_batches, words_of
 from nightjar.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -119,7 +119,7 @@ def _parts(terms: DataFrame) -> Iterator[Broadcast]:
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``term``, a word's hash, of every word that gives an entity away."""
-    texts = docs.select("text")
+    texts = small_batches(docs).select("text")
     near = (texts.mapInArrow(_mentions, "entity long, term long, context long")
             .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).checkpoint())
@@ -166,7 +166,7 @@ def with_spans(docs: DataFrame, keep: list[str], terms: DataFrame | None = None)
     terms: what ``disclosing_terms`` returned, found anew if left out.  Null and
     empty texts have no spans; repeated rows stay.
     """
-    rows = docs.select(F.col("text").alias("_text"), F.lit(None).cast(SPANS).alias("spans"), *keep)
+    rows = small_batches(docs).select(F.col("text").alias("_text"), F.lit(None).cast(SPANS).alias("spans"), *keep)
     for known in _parts(disclosing_terms(docs) if terms is None else terms):
         def run(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightjar.llm.words import small_batches
 from nightjar.operators.graph import connected_components
 from nightjar.sources.tables import read_table
 
@@ -61,7 +62,7 @@ def with_fingerprint(docs: DataFrame, keep: list[str], shingle_words: int = SHIN
             bits = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(0)), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(bits.view(np.int64))], names=[*keep, "simhash"])
 
-    rows = docs.select(F.col("text").alias("_text"), *keep)
+    rows = small_batches(docs).select(F.col("text").alias("_text"), *keep)
     return rows.mapInArrow(run, rows.drop("_text").withColumn("simhash", F.lit(0).cast("long")).schema)
 
 

@@ -12,8 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 4 << 20
+TEXT_ROWS = 1000
 _PIECE_WORDS = 250_000
 
 _SPACE = np.zeros(256, bool)
@@ -50,6 +52,13 @@ class Words(NamedTuple):
         return points[self.start] - before, points[self.end] - before
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to hand texts to Python ``TEXT_ROWS`` rows at
+    a time: a worker holds a batch several times over."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    return docs
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: close inputs give unrelated outputs."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
