@@ -215,6 +215,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     and a checksum of those found by pattern."""
     found = with_spans(read_table(spark, tables, "documents"), ["doc_id"])
     base = F.filter("spans", lambda s: s.kind != TERM)
+    kinds = F.col("spans.kind")
     return found.select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        "doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS),
         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

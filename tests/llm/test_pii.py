@@ -3,6 +3,7 @@ terms, and redacted texts.  All names, addresses and numbers are made up."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -59,3 +60,13 @@ def test_terms_that_give_an_entity_away(spark):
     assert clean.schema == docs.schema and clean.count() == len(rows)
     assert texts[61].endswith("so says [TERM], here é.") and texts[70] == "once nobody [EMAIL] again" and texts[80] is None
     assert pii.sanitise(docs.limit(0)).count() == 0
+
+
+def test_counts_and_listed_spans_of_a_table(spark, tmp_path):
+    texts = {1: "mail a@b.co or c@d.co from 10.0.0.1", 2: "4111 1111 1111 1111, call +1 (555) 010-0199", 3: None, 4: ""}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in pii.personal_data(spark, str(tmp_path)).collect()}
+    assert [tuple(rows[i][f"n_{k}"] for k in pii.KINDS) for i in sorted(texts)] == [(2, 1, 0, 0), (0, 0, 1, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+    for i, text in texts.items():
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, a, b in plain_spans(text or ""))
+        assert rows[i].spans == listed and rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
