@@ -117,31 +117,31 @@ def monthly_revenue_result(spark: SparkSession, state_root: str) -> DataFrame |
 def start_fires_per_hour(syslog: DataFrame, state_root: str, checkpoint_root: str,
                          max_delay: dt.timedelta = dt.timedelta(hours=2),
                          available_now: bool = True) -> list[StreamingQuery]:
-    """Count launches per host and hour from the cron log stream, dropping
+    """Count launches per host and hour from the cron log stream, leaving out
     launches received more than ``max_delay`` after they fired.
 
-    Two queries share the source: the counts (repeated launches removed
-    with state bounded by a watermark, then a stateful count whose updates
-    go to a batch log) and the report of dropped late lines (file sink).
+    Two queries share the source.  One merges punctual launches into a table
+    partitioned by fire day and recounts the days a batch touches.  Whether a
+    launch is late depends on its own line alone, not on a watermark, so a
+    host whose clock runs ahead does not make other hosts' launches late.
+    The other reports the late lines (file sink).
     """
     f = C.cron_launches_stream(syslog)
     delay_ok = F.col("received_at") <= F.col("fired_at") + F.expr(f"INTERVAL {int(max_delay.total_seconds())} SECONDS")
-    slack = int(max_delay.total_seconds()) + 3600
-    # Event-time operators need a zoned timestamp: the wall time is read in
-    # the session zone (UTC in job sessions, so hours stay wall-clock hours).
-    counted = (f.filter(delay_ok)
-               .withColumn("_event", F.col("fired_at").cast("timestamp"))
-               .withWatermark("_event", f"{slack} seconds")
-               .dropDuplicates([*C.LAUNCH_COLUMNS, "_event"])
-               .groupBy("host", F.window("_event", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("n_launches"))
-               .select("host", F.col("w.start").cast("timestamp_ntz").alias("hour"), "n_launches"))
-    log = f"{state_root}/counts"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        BatchLog(df.sparkSession, log).write(df, batch_id)
+        spark = df.sparkSession
+        launches = VersionedTable(spark, f"{state_root}/launches", "bucket")
+        touched = merge_latest(launches, df, list(C.LAUNCH_COLUMNS), "received_at", [], 0, earliest=True,
+                               bucket=F.date_format("fired_at", "yyyyMMdd").cast("int"))
+        if not touched:
+            return
+        counts = (launches.read(parts=touched)
+                  .groupBy("bucket", "host", F.date_trunc("hour", "fired_at").cast("timestamp_ntz").alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("n_launches")))
+        VersionedTable(spark, f"{state_root}/counts", "bucket").commit(counts, touched)
 
-    counts_q = (counted.writeStream.outputMode("update").foreachBatch(batch)
+    counts_q = (f.filter(delay_ok).writeStream.foreachBatch(batch)
                 .option("checkpointLocation", f"{checkpoint_root}/counts").queryName("fires_per_hour"))
     late_q = (f.filter(~delay_ok).writeStream.format("parquet").outputMode("append")
               .option("path", f"{state_root}/late").option("checkpointLocation", f"{checkpoint_root}/late")
@@ -152,7 +152,8 @@ def start_fires_per_hour(syslog: DataFrame, state_root: str, checkpoint_root: st
 
 
 def fires_per_hour_result(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return BatchLog(spark, f"{state_root}/counts").latest(["host", "hour"])
+    rows = VersionedTable(spark, f"{state_root}/counts", "bucket").read()
+    return None if rows is None else rows.select("host", "hour", "n_launches")
 
 
 # --- heartbeat lines -> status per host ----------------------------------------------------------------
