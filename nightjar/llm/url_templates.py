@@ -4,9 +4,9 @@ Hand-written rules decide where they fit; they also label the pages they decide.
 For all other pages each host has a tree of path templates.  A segment with a
 digit is a wildcard.  A branch whose labelled pages are blocked about as often as
 those of the branch above is no branch of its own: it merges into that one and its
-segment becomes a wildcard too.  A template is rejected if the share of blocked
-pages among its labelled ones, smoothed towards that of all pages, reaches
-``MAX_BLOCKED``.
+segment becomes a wildcard too.  A template covers the pages that no longer
+template fits, and is rejected if the share of blocked pages among the labelled
+ones it covers, smoothed towards that of all pages, reaches ``MAX_BLOCKED``.
 
 The tree is a table of path prefixes with sums per prefix, so a large host is no
 large task; everything is a DataFrame expression.
@@ -70,10 +70,13 @@ def template_tree(paths: DataFrame) -> DataFrame:
     own = (sums.withColumn("parent", F.regexp_replace("node", "[^/]*/$", ""))
            .join(above, ["host", "depth", "parent"], "left")
            .filter((F.col("depth") == 0) | ((F.col("labelled") > 0) & (F.abs(F.when(F.col("labelled") > 0, share) - F.col("usual")) > F.when(F.col("labelled") > 0, spread) * DEVIATIONS)))
-           .select("host", "depth", "node", ((F.col("blocked") + SMOOTHING * prior) / (F.col("labelled") + SMOOTHING)).alias("rate")))
-    return (nodes.select("host", "shape", "depth", "node").join(own, ["host", "depth", "node"])
-            .groupBy("host", "shape").agg(F.max(F.struct("depth", "node", "rate")).alias("_t"))
-            .select("host", "shape", F.concat("host", F.lit("/"), "_t.node", F.lit("*")).alias("template"), F.col("_t.rate").alias("blocked")))
+           .select("host", "depth", "node"))
+    covered = (nodes.join(own, ["host", "depth", "node"])
+               .groupBy("host", "shape").agg(F.max(F.struct("depth", "node", "labelled", "blocked")).alias("_t"))
+               .select("host", "shape", F.concat("host", F.lit("/"), "_t.node", F.lit("*")).alias("template"), "_t.labelled", "_t.blocked"))
+    rates = covered.groupBy("template").agg(
+        ((F.sum("blocked") + SMOOTHING * prior) / (F.sum("labelled") + SMOOTHING)).alias("blocked"))
+    return covered.select("host", "shape", "template").join(rates, "template")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

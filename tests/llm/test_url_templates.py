@@ -32,3 +32,12 @@ def test_rules_and_templates(spark):
     assert found["http://forum.net/thread/2"].verdict == "block" and found["http://forum.net/thread/2"].template == "forum.net/thread/*"
     assert found["http://mixed.com/fr/3"].template == "mixed.com/fr/*"
     assert u.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_a_template_is_judged_by_the_pages_it_covers(spark):
+    urls = [f"http://busy.com/{lang}/{i}" for lang, n in (("de", 60), ("fr", 30), ("en", 3)) for i in range(n)]
+    urls += [f"http://calm.com/fr/{i}" for i in range(100)]
+    found = {r.url: r for r in u.judge_urls(spark.createDataFrame([(t,) for t in urls], "url string")).collect()}
+    assert found["http://busy.com/de/1"].template == "busy.com/de/*" and found["http://busy.com/de/1"].blocked > 0.9
+    new = found["http://busy.com/en/1"]
+    assert (new.template, new.verdict) == ("busy.com/*", "allow") and abs(new.blocked - 60 / 190) < 1e-9
