@@ -1,15 +1,15 @@
-"""Scoring texts with an n-gram model kept in one Bloom filter.
+"""Scoring texts with an n-gram model kept in a Bloom filter.
 
 Counts are quantised by their logarithm, and an n-gram of level q is entered q
 times, once for each level up to its own (Talbot and Osborne, "Smoothed Bloom
 filter language models", 2007).  Probing level after level until one is missing
 gives the count back; a chance hit can only make it one level too high, as a rule.
 
-Counting is spread by the n-grams' hashes.  Every part of the hashes fills its own
-slice of the filter, so the filter is built where the counts are and has
-``FILTER_BYTES``, whatever the corpus: only that goes to every worker.  All words
-and word pairs seen at least twice are entered.  With more of them the filter is
-fuller and errs more often.
+The filter is split into slices by the n-grams' leading bits.  All words and word
+pairs are entered, and every slice is as large as its entries need for the error
+rate ``FALSE_HITS``.  The number of slices grows with the texts, not their size, and
+no worker needs more than one at a time: the n-grams of the texts, each once per
+block of texts, go to their slices and the levels found there go back.
 
 A word's chance mixes that after the word before with that of the word alone.  The
 share of pairs seen once estimates how often a new text brings an unseen pair (Good
@@ -21,19 +21,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.llm.words import Words, mix, words_of
+from nightjar.session import new_run_dir
 from nightjar.sources.tables import read_table
 
-FILTER_BYTES = 32 << 20
 PROBES = 3
+FALSE_HITS = 0.01
 MAX_LEVEL = 40
 FREQUENT_WORDS = 1_000_000
-PART_WORDS = 1 << 20
+PART_WORDS = 1 << 22
+_BLOCK_BYTES = 8 << 20
 _FLUSH_WORDS = 3_000_000
 END = np.uint64(0x0E5D0F7E87A11E2D)
 _PAIR, _LEVEL, _PROBE = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB), np.uint64(0x8EBC6AF09C88C6E3)
@@ -57,11 +58,29 @@ def _counted(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(found), return_counts=True)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers: all their first bytes, then all their second bytes, ..."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(raw: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(raw[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(raw[8:], n * width, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(width, n).T.copy().view(kind).ravel()
+
+
 class Filter:
-    """``parts`` slices of one bit array; an n-gram's slice is its leading bits."""
+    """One bit array of ``parts`` equal slices; an n-gram's slice is its remainder."""
+
+    def __init__(self, bits: np.ndarray, parts: int = 1):
+        self.bits, self.parts = bits, parts
 
-    def __init__(self, bits: np.ndarray, parts: int, seen_once: int = 0):
-        self.bits, self.parts, self.seen_once = bits, parts, seen_once
+    @staticmethod
+    def size_for(counts: np.ndarray) -> int:
+        """Bytes that keep chance hits at ``FALSE_HITS`` for n-grams with these counts."""
+        entries = int((np.log2(counts).astype(np.int64) + 1).sum())
+        return 8 + int(entries * PROBES / -np.log(1 - FALSE_HITS ** (1 / PROBES)) / 8)
 
     @staticmethod
     def places(grams: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
@@ -75,7 +94,7 @@ class Filter:
     def slice_of(cls, grams: np.ndarray, counts: np.ndarray, size: int) -> bytes:
         """The slice of ``size`` bytes for n-grams with these counts."""
         flags = np.zeros(size * 8, np.uint8)
-        levels = np.log2(counts).astype(np.int64)
+        levels = np.log2(counts).astype(np.int64) + 1
         for level in range(1, int(levels.max(initial=0)) + 1):
             for place in cls.places(grams[levels >= level], level, size * 8):
                 flags[place] = 1
@@ -83,6 +102,14 @@ class Filter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Estimated counts: the middle of the highest level held, 0 for none."""
+        return self.middle(self.levels(grams))
+
+    @staticmethod
+    def middle(level: np.ndarray) -> np.ndarray:
+        return np.where(level > 1, 0.75 * 2.0 ** level, level)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The highest level held of every n-gram, 0 for none."""
         size = len(self.bits) * 8 // self.parts
         base = (grams % np.uint64(self.parts)).astype(np.int64) * size
         held, level = np.arange(len(grams)), np.zeros(len(grams), np.int64)
@@ -95,7 +122,7 @@ class Filter:
             if not len(held):
                 break
             level[held] = step
-        return np.where(level > 0, 1.5 * 2.0 ** level, 0.0)
+        return level
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -117,44 +144,50 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_filter(texts: DataFrame, total: int, size: int = FILTER_BYTES) -> Filter:
-    """The filter of all words and word pairs of the column text, which holds
-    ``total`` tokens."""
-    parts = 1 << max(4, min(total // PART_WORDS, size // 64).bit_length())
+def _grams(kinds: bytes, place: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words and pairs of a block in order, and the place there of
+    every token's word, then of every token's pair."""
+    words = _unpacked(kinds, np.uint64)[_unpacked(place, np.uint32)]
+    return np.unique(np.concatenate([words, pairs(words, np.concatenate([[0], np.cumsum(sizes)]))]), return_inverse=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+
+def filter_levels(blocks: DataFrame, parts: int) -> DataFrame:
+    """``levels`` of the n-grams of every block in the slice ``part`` of the filter,
+    and in one row of each slice how many n-grams were ``once`` in training.
+
+    ``blocks`` has the columns block, kinds, place, sizes (tokens per text) and
+    learnt (whether a text is for training); ``parts`` is a power of two.
+    """
+    edges = np.arange(1, parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words_of(batch.column(0), lower=True):
-                words, offsets = tokens(part)
-                held += [words, pairs(words, offsets)]
-                if sum(map(len, held)) > _FLUSH_WORDS:
-                    yield by_part(held)
-                    held = []
-        if held:
-            yield by_part(held)
-
-    def by_part(held: list[np.ndarray]) -> pa.RecordBatch:
-        grams, n = _counted(held)
-        part = (grams % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[order], np.arange(parts + 1))
-        grams, n = grams[order], n[order].astype("<u4")
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(parts)), *(pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (grams, n))],
-            names=["part", "grams", "counts"])
-
-    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        grams, place = np.unique(np.frombuffer(b"".join(rows.grams), np.uint64), return_inverse=True)
-        counts = np.bincount(place, np.frombuffer(b"".join(rows.counts), "<u4"), len(grams))
-        return pd.DataFrame({"part": [key[0]], "once": [int((counts == 1).sum())], "bits": [Filter.slice_of(grams[counts > 1], counts[counts > 1], size // parts)]})
-
-    slices = (texts.select("text").mapInArrow(count, "part long, grams binary, counts binary")
-              .groupBy("part").applyInPandas(fill, "part long, once long, bits binary").collect())
-    bits = np.zeros((parts, size // parts), np.uint8)
-    for row in slices:
-        bits[row.part] = np.frombuffer(row.bits, np.uint8)
-    return Filter(bits.ravel(), parts, sum(row.once for row in slices))
+            for block, kinds, place, sizes, learnt in zip(*(c.to_pylist() for c in batch.columns)):
+                grams, at = _grams(kinds, place, sizes)
+                n = np.bincount(at, np.tile(np.repeat(learnt, sizes), 2), len(grams)).astype(np.uint32)
+                ends = [0, *np.searchsorted(grams, edges), len(grams)]
+                held = [k for k in range(parts) if ends[k] < ends[k + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block] * len(held), pa.int64()), pa.array(held, pa.int64()),
+                     pa.array([_packed(np.diff(grams[ends[k]:ends[k + 1]], prepend=np.uint64(0))) for k in held], pa.binary()),
+                     pa.array([_packed(n[ends[k]:ends[k + 1]]) for k in held], pa.binary())],
+                    names=["block", "part", "grams", "counts"])
+
+    def answer(rows: pa.Table) -> pa.Table:
+        asked = [np.cumsum(_unpacked(x, np.uint64)) for x in rows.column("grams").to_pylist()]
+        grams, at = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([_unpacked(x, np.uint32) for x in rows.column("counts").to_pylist()]), len(grams))
+        seen = counts > 0
+        bits = Filter.slice_of(grams[seen], counts[seen], Filter.size_for(counts[seen]))
+        levels = Filter(np.frombuffer(bits, np.uint8)).levels(grams).astype(np.uint8)[at]
+        ends = np.cumsum([0, *map(len, asked)])
+        once = np.zeros(len(asked), np.int64)
+        once[0] = (counts == 1).sum()
+        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "once": once,
+                         "levels": pa.array([_packed(levels[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())})
+
+    return (blocks.select("block", "kinds", "place", "sizes", "learnt").mapInArrow(ask, "block long, part long, grams binary, counts binary")
+            .groupBy("part").applyInArrow(answer, "block long, part long, once long, levels binary"))
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -179,44 +212,59 @@ def score_documents(docs: DataFrame, training: Column, keep: list[str]) -> DataF
     added to every count) and ``score`` (by word pairs and words in the filter).
     Null texts hold their end only; without training texts every word is unknown.
     """
-    texts = docs.filter(training).select("text")
-    counts = word_counts(texts).checkpoint()
+    counts = word_counts(docs.filter(training)).checkpoint()
     total, different, once = (x or 0 for x in counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first())
-    model = build_filter(texts, total)
-    weight = 1 - (model.seen_once - once + 1) / (total + 2)
-    context = docs.sparkSession.sparkContext
-    frequent, shared = context.broadcast(_frequent(counts)), context.broadcast(model)
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(counts))
     mass = total + different + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, n = frequent.value
         logs = np.log10(np.append(n, 0) + 1.0)
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
-            for part in words_of(batch.column(0), lower=True):
+            for part in words_of(batch.column(0), lower=True, block_bytes=_BLOCK_BYTES):
                 own, offsets = tokens(part)
-                kinds, place = np.unique(own, return_inverse=True)
+                kinds, place, times = np.unique(own, return_inverse=True, return_counts=True)
+                order = np.argsort(-times)  # small numbers for frequent words
                 at = np.minimum(np.searchsorted(words, kinds), max(len(words) - 1, 0))
                 at = np.where(words[at] == kinds, at, -1) if len(words) else np.full(len(kinds), -1)
                 known = (at >= 0)[place]
-                single = shared.value.counts(kinds)[place]
-                double = shared.value.counts(pairs(own, offsets))
-                before = np.roll(single, 1)
-                before[offsets[:-1]] = shared.value.counts(np.array([END]))[0]
-                chance = weight * np.minimum(double / np.maximum(before, double + 1), 1) + (1 - weight) * (single + 1) / mass
-                for column, values in zip(columns, (np.ones(len(own)), known, logs[at][place] * known, np.log10(chance))):
-                    column.append(np.add.reduceat(values.astype(float), offsets[:-1]))
-                rare = own[~known].view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(~known)])[offsets]
-                columns[4] += [rare[a:b] for a, b in zip(ends, ends[1:])]
-            sums = [pa.array(np.concatenate([np.zeros(0), *c])) for c in columns[:4]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *sums, pa.array(columns[4], pa.list_(pa.int64()))],
-                                             names=[*keep, "_n", "_known", "_base", "score", "_rare"])
-
-    rows = docs.select(F.col("text").alias("_text"), *keep)
-    out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:]),
-                     "_n double, _known double, _base double, score double, _rare array<bigint>"])
-    scored = rows.mapInArrow(run, out).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+                sums = [np.add.reduceat(x.astype(float), offsets[:-1]) for x in (known, logs[at][place] * known)]
+                rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(~known)])[offsets].astype(np.int32), own[~known].view(np.int64))
+                texts = batch.slice(part.first, part.last - part.first)
+                rows = pa.StructArray.from_arrays([*texts.columns[2:], *map(pa.array, sums), rare], names=[*keep, "_known", "_base", "_rare"])
+                columns = [pa.array(np.diff(offsets)), texts.column(1), rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_packed(kinds[order])], pa.binary()), pa.array([_packed(np.argsort(order).astype(np.uint32)[place])], pa.binary()),
+                     *(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), c) for c in columns)],
+                    names=["kinds", "place", "sizes", "learnt", "rows"])
+
+    rows = docs.select(F.col("text").alias("_text"), F.coalesce(training, F.lit(False)).alias("_learnt"), *keep)
+    kept = [f"`{f.name}`: {f.dataType.simpleString()}" for f in rows.schema[2:]]
+    held = ", ".join([*kept, "_known: double, _base: double, _rare: array<bigint>"])
+    folder = new_run_dir(docs.sparkSession, "ngrams")
+    (rows.mapInArrow(index, f"kinds binary, place binary, sizes array<bigint>, learnt array<boolean>, rows array<struct<{held}>>")
+     .withColumn("block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder))
+    blocks = docs.sparkSession.read.parquet(folder)
+    n_tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    levels = filter_levels(blocks, 1 << max(4, (n_tokens // PART_WORDS).bit_length())).checkpoint()
+    seen_once = levels.agg(F.sum("once")).first()[0] or 0
+    weight = 1 - (seen_once - once + 1) / (total + 2)
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        sizes = np.array(block.column("sizes")[0].as_py())
+        grams, at = _grams(block.column("kinds")[0].as_py(), block.column("place")[0].as_py(), sizes)
+        level = np.concatenate([_unpacked(x, np.uint8) for x in found.sort_by("part").column("levels").to_pylist()])
+        single, double = np.split(Filter.middle(level.astype(np.int64))[at], 2)
+        starts = np.cumsum(sizes) - sizes
+        before = np.roll(single, 1)
+        before[starts] = single[-1]
+        chance = weight * np.minimum(double / np.maximum(before, double + 1), 1) + (1 - weight) * (single + 1) / mass
+        columns = block.column("rows").combine_chunks().flatten().flatten()
+        return pa.table([*columns, pa.array(sizes.astype(float)), pa.array(np.add.reduceat(np.log10(chance), starts))],
+                        names=[*keep, "_known", "_base", "_rare", "_n", "score"])
+
+    scored = (blocks.select("block", "kinds", "place", "sizes", "rows").groupBy("block").cogroup(levels.select("block", "part", "levels").groupBy("block"))
+              .applyInArrow(score, f"{held}, _n: double, score: double").withColumn("_row", F.monotonically_increasing_id()).checkpoint())
     rare = (scored.select("_row", F.explode("_rare").alias("word")).join(counts, "word")
             .groupBy("_row").agg(F.sum(F.log10(F.col("n") + 1)).alias("_more"), F.count("*").alias("_found")))
     return scored.drop("_rare").join(rare, "_row", "left").select(

@@ -51,3 +51,19 @@ def test_odd_rows(spark):
     assert sorted(r.n_tokens for r in found) == [1, 1, 1, 4] and all(r.n_known == r.n_tokens and r.train_tokens == 7 for r in found)
     assert [r.n_known for r in g.score_documents(docs, g.F.lit(False), ["doc_id"]).collect()] == [0] * 4
     assert g.score_documents(docs.limit(0), g.F.lit(True), ["doc_id"]).count() == 0
+
+
+@pytest.mark.parametrize("n", [1_000, 300_000])
+def test_error_rate_stays_with_more_ngrams(n):
+    rng = np.random.default_rng(2)
+    grams, unseen = rng.integers(0, 1 << 63, (2, n)).astype(np.uint64)
+    counts = np.where(np.arange(n) % 4 > 0, 1, 6)
+    held = g.Filter(np.frombuffer(g.Filter.slice_of(grams, counts, g.Filter.size_for(counts)), np.uint8))
+    assert (held.counts(grams) >= np.where(counts == 1, 1, 6)).all() and np.mean(held.counts(grams) > counts) < 0.03
+    assert np.mean(held.counts(unseen) > 0) < 0.03
+
+
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(0, "a b c d e f"), (1, "a b"), (2, "a c")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in g.score_documents(docs, g.F.col("doc_id") == 0, ["doc_id"]).collect()}
+    assert score[1] > score[2] + 0.1
