@@ -39,6 +39,9 @@ _ROWS_OUT = 2000
 # The split pattern that belongs to the vocabulary's rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The mark between texts; it is one id where a text quotes it, too.
+SPECIAL = {"<|endoftext|>": 50256}
+
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
@@ -47,10 +50,10 @@ class Encoder:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self._bpe.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 @lru_cache(1)

@@ -16,13 +16,11 @@ from nightjar.llm import packing
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 TEXTS = ["", " ", "a", " a b ", "two  blanks", "line \n next\n\n x\t y ", "it's we'll 12 345,6 !? <|endoftext|> é ü 漢字   x　 y",
-         "word " * 5000, "x" * 9000, "\na\nb a", "a\n", "\t", "a\r\nb", "a \u00a0b", "x\x1fy z", "Été. Ça va ? " * 700]
+         "word " * 5000, "x" * 9000, "\na\nb a", "a\n", "\t", "a\r\nb", "a \u00a0b", "<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>\n", "x\x1fy z", "Été. Ça va ? " * 700]
 
 
 def test_ids_equal_the_tokenizers(tokenizer):
