@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", required=True, help="output root on a shared file system")
     parser.add_argument("--start", type=dt.date.fromisoformat)
     parser.add_argument("--end", type=dt.date.fromisoformat)
+    parser.add_argument("--run-date", type=dt.date.fromisoformat, help="the date a run stands for (default today); without --start its month is extracted")
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat)
     parser.add_argument("--from", dest="month_from", type=dt.date.fromisoformat)
     parser.add_argument("--to", dest="month_to", type=dt.date.fromisoformat)
@@ -53,9 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     window = (args.start, args.end)
     if args.job == "sales":
-        jobs.run_sales_extract(spark, args.tables, args.out, *window)
+        jobs.run_sales_extract(spark, args.tables, args.out, *window, run_date=args.run_date)
     elif args.job == "orders-with-tags":
-        jobs.run_orders_with_tags(spark, args.tables, args.out, *window)
+        jobs.run_orders_with_tags(spark, args.tables, args.out, *window, run_date=args.run_date)
     elif args.job == "dictionaries":
         jobs.run_dictionaries_snapshot(spark, args.tables, args.out)
     elif args.job == "refresh":

@@ -34,7 +34,7 @@ UPLOAD_MARK = "выгружено в облако"
 
 def console_text(line) -> Column:
     """A console line without its trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def line_kind(text: Column) -> Column:

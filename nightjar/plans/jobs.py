@@ -50,15 +50,18 @@ def run_window(date_start, date_end, run_date: dt.date | None = None) -> tuple[d
 # --- nightly sales extract: sheets + snapshot + publish ------------------------------
 
 def run_sales_extract(spark: SparkSession, tables_dir: str, out_root: str, date_start=None, date_end=None, run_id: str | None = None,
-                      upload: Callable[[str], None] | None = None, echo: Echo | None = print) -> DataFrame:
+                      upload: Callable[[str], None] | None = None, echo: Echo | None = print, run_date: dt.date | None = None) -> DataFrame:
     """Extract the window, write it as a Parquet snapshot and as CSV sheets
     into a new run folder, and publish the run.  Returns the published rows.
 
+    Without a window it is the calendar month of ``run_date`` (today), so a run
+    restarted after midnight names the date it stands for.
+
     The extract is computed once: the sheets are written from the snapshot.
     A failed publish prints the error line, leaves the previous publish
     visible, records the run as failed and raises ``PublishError``.
     """
-    start, end = run_window(date_start, date_end)
+    start, end = run_window(date_start, date_end, run_date)
     _say(echo, f"{start.isoformat()} || {end.isoformat()}")
     rows = extracts.sales_source_extract(spark, tables_dir, start, end)
     run_id = run_id or f"sales_{start}_{end}_{dt.datetime.now():%Y%m%d%H%M%S%f}"
@@ -89,10 +92,12 @@ def sales_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- orders with tags: sheets + snapshot + publish --------------------------------------
 
-def run_orders_with_tags(spark: SparkSession, tables_dir: str, out_root: str, date_start=None, date_end=None, echo: Echo | None = print) -> DataFrame:
+def run_orders_with_tags(spark: SparkSession, tables_dir: str, out_root: str, date_start=None, date_end=None, echo: Echo | None = print,
+                         run_date: dt.date | None = None) -> DataFrame:
     """Orders-with-labels extract written as Parquet (tags as a list) and CSV
-    sheets (tags as joined text), published as one run."""
-    start, end = run_window(date_start, date_end)
+    sheets (tags as joined text), published as one run.  Without a window it is
+    the calendar month of ``run_date`` (today)."""
+    start, end = run_window(date_start, date_end, run_date)
     _say(echo, f"{start.isoformat()} || {end.isoformat()}")
     rows = extracts.orders_with_tags(spark, tables_dir, start, end)
 
@@ -111,7 +116,7 @@ def run_orders_with_tags(spark: SparkSession, tables_dir: str, out_root: str, da
 
 def orders_with_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders-with-labels job for the default window; returns the published rows."""
-    return run_orders_with_tags(spark, tables_dir, new_run_dir(spark, "orders_with_tags"), echo=None)
+    return run_orders_with_tags(spark, tables_dir, new_run_dir(spark, "orders_with_tags"), *DEFAULT_WINDOW, echo=None)
 
 
 # --- dictionaries snapshot ------------------------------------------------------------------

@@ -230,7 +230,10 @@ def start_missed_run_alerts(syslog: DataFrame, expected: DataFrame, state_root:
                      BUCKETS, earliest=True)
         top = df.agg(F.max("received_at")).first()[0]
         old_max = version.props.get("max_received")
-        new_max = max([t for t in (top, dt.datetime.fromisoformat(old_max) if old_max else None) if t])
+        times = [t for t in (top, dt.datetime.fromisoformat(old_max) if old_max else None) if t]
+        if not times:  # nothing has arrived yet, so no fire is due
+            return
+        new_max = max(times)
         deadline = F.col("fire_ts") + F.expr(f"INTERVAL {horizon} SECONDS")
         due = expected.filter(deadline <= F.lit(new_max).cast("timestamp_ntz"))
         if old_max:

@@ -7,6 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from comparison import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from nightjar.functions.logs import console_text
+from nightjar.plans import extracts, jobs
 from nightjar.plans.jobs import run_window
 from nightjar.plans.quality import delivery_fields
 from nightjar.sinks.sheets import read_sheets, write_sheets
@@ -32,3 +35,22 @@ def test_a_document_with_trailing_markup_has_no_fields(spark):
              "<delivery><city>A</city></delivery>text"]
     found = delivery_fields(spark.createDataFrame(list(enumerate(texts)), "order_id long, delivery_xml string")).orderBy("order_id")
     assert [r.city for r in found.collect()] == ["A", None, "A", None]
+
+
+def test_the_tags_job_publishes_its_window(spark, sf_small):
+    df = jobs.orders_with_tags_job(spark, sf_small)
+    rows = rows_of_spark(df)
+    assert rows
+    assert_same_rows(rows, rows_of_duck(duck(sf_small), extracts.ORDERS_WITH_TAGS_SQL, df.columns))
+
+
+def test_a_run_restarted_after_midnight_keeps_its_month(spark, sf_small, tmp_path):
+    said = []
+    rows = jobs.run_sales_extract(spark, sf_small, f"{tmp_path}/out", run_date=dt.date(2020, 10, 31), echo=said.append)
+    assert said[0] == "2020-10-01 || 2020-10-31"
+    assert rows.count() == extracts.sales_source_extract(spark, sf_small).count() > 0
+
+
+def test_a_console_line_loses_one_carriage_return(spark):
+    df = spark.createDataFrame([("a\r\r",), ("a\r",), ("a\r\n",), ("a",)], "line string")
+    assert [r[0] for r in df.select(console_text("line")).collect()] == ["a\r", "a", "a\r\n", "a"]

@@ -47,3 +47,15 @@ def test_a_table_of_many_commits_is_read_in_one_scan(spark, tmp_path):
     assert sorted((r.n, r.part) for r in rows.collect()) == [(2, 2), (3, 3), (4, 0), (5, 1)]
     assert rows.columns == ["n", "part"]
     assert rows._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_alerts_start_with_an_empty_file(spark, tmp_path):
+    at = dt.datetime(2020, 10, 14, 9, 0)
+    expected = spark.createDataFrame([("even", 1, "/opt/load.sh", at), ("even", 1, "/opt/load.sh", at + dt.timedelta(hours=1))],
+                                     "host string, line_no int, command string, fire_ts timestamp_ntz")
+    files = [[], [launch("even", at, at, 1)], [launch("even", at + dt.timedelta(hours=9), at + dt.timedelta(hours=9), 2)]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, SYSLOG).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+        source = streams.file_stream(spark, f"{tmp_path}/in/*", SYSLOG, 1)
+        streams.start_missed_run_alerts(source, expected, f"{tmp_path}/state", f"{tmp_path}/checkpoint").awaitTermination()
+    assert [r.fire_ts for r in streams.missed_run_alerts_result(spark, f"{tmp_path}/state").collect()] == [at + dt.timedelta(hours=1)]
