@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightjar.llm.packing import load_encoder
+from nightjar.llm.packing import load_encoder, vocabulary
 
 BUDGET = 1024
 HISTORY = 256
@@ -100,13 +100,12 @@ def chat_windows(turns: DataFrame, ranks_path: str, budget: int = BUDGET, histor
     Null roles and texts are empty.  Rows without conv_id are one conversation.
     Equal turn numbers are ordered by role and text, and every row is a turn.
     """
-    with open(ranks_path, "rb") as f:
-        ranks = turns.sparkSession.sparkContext.broadcast(f.read())
+    files = vocabulary(turns.sparkSession, ranks_path)
     schema = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()),
                         ("loss", pa.list_(pa.list_(pa.int64()))), ("repeated", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(ranks.value)
+        encoder = load_encoder(*files.value)
         found = ((conv, k, *w) for conv, rows in groupby(_rows(batches), lambda r: r[0])
                  for k, w in enumerate(windows(((role, text) for _, role, text in rows), lambda t: len(encoder.encode(t)) // 4, budget, history)))
         yield from _batches(found, schema)

@@ -10,7 +10,11 @@ left at once, and so is every block that cannot reach it.
 
 A candidate counts if the document holds enough of the item's question and of
 its answer, measured in runs of consecutive words around the passage.  An item
-without a marked answer (its last line) is halved.
+without a marked answer (its last line) is halved.  An item too short for such runs
+must stand there whole, word by word; one word alone has no answer and is no item.
+
+Passages are as long as the items asked for: items of up to ``PASSAGE_WORDS`` words
+have an index of their own, those of up to twice as many the next, and so on.
 
 The index holds the benchmark only, not the corpus; ``MAX_INDEX_WORDS`` words go
 into one index, and more items are searched in further passes.
@@ -56,6 +60,11 @@ class Postings:
         self.top = max(self.most)
 
 
+def _length_class(words: int) -> int:
+    """How often ``PASSAGE_WORDS`` must be doubled to hold so many words."""
+    return max(0, (words - 1) // PASSAGE_WORDS).bit_length()
+
+
 class Index:
     """Inverted index of the items (id, text); additions are shares of the
     item's own score, so one threshold holds for items of any length."""
@@ -72,6 +81,7 @@ class Index:
                 line = lines[(lines > part.start[a]) & (lines < part.start[b - 1])] if b > a else lines[:0]
                 at = int(np.searchsorted(part.start[a:b], line[-1])) if len(line) else 0
                 self.breaks.append(at if min(at, b - a - at) >= RUN_WORDS else (b - a) // 2)
+        self.strip = PASSAGE_WORDS << _length_class(max(map(len, self.words), default=0))
         counts = [Counter(w.tolist()) for w in self.words]
         held = Counter(w for c in counts for w in c)
         mean = sum(map(len, self.words)) / max(len(items), 1)
@@ -143,9 +153,22 @@ def _share(part: np.ndarray, text: np.ndarray) -> float:
     return float(np.isin(runs, _runs(text, min(RUN_WORDS, len(part)))).mean()) if len(runs) else 0.0
 
 
+def _shares(words: np.ndarray, answer: int, passage: np.ndarray) -> tuple[float, float]:
+    """Shares of question and answer in a passage; all or nothing for an item of
+    fewer than two runs."""
+    if len(words) >= 2 * RUN_WORDS:
+        return _share(words[:answer], passage), _share(words[answer:], passage)
+    whole = float(len(words) > 1 and np.isin(_runs(words, len(words)), _runs(passage, len(words))).all())
+    return whole, whole
+
+
 @lru_cache(2)
-def _index(items: tuple[tuple[int, str], ...]) -> Index:
-    return Index(list(items))
+def _indexes(items: tuple[tuple[int, str], ...]) -> list[Index]:
+    """An index for every length class of the items."""
+    classes: dict[int, list[tuple[int, str]]] = defaultdict(list)
+    for item in items:
+        classes[_length_class(len(item[1].split()))].append(item)
+    return [Index(own) for _, own in sorted(classes.items())]
 
 
 def find_items(index: Index, texts: pa.Array, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> list[dict[int, tuple]]:
@@ -158,7 +181,7 @@ def find_items(index: Index, texts: pa.Array, threshold: float = THRESHOLD, over
     found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
     if not len(index.vocabulary):
         return found
-    strip = max(PASSAGE_WORDS, max(map(len, index.words)))
+    strip = index.strip
     for part in words_of(texts, lower=True):
         bounds = part.bounds()
         strips = -(-np.diff(bounds) // strip)
@@ -185,7 +208,7 @@ def find_items(index: Index, texts: pa.Array, threshold: float = THRESHOLD, over
             passage = part.hash[bounds[t] + first * strip:min(bounds[t] + (first + 2) * strip, bounds[t + 1])] if hits else None
             for item, score in hits:
                 words, at = index.words[item], index.breaks[item]
-                question, answer = _share(words[:at], passage), _share(words[at:], passage)
+                question, answer = _shares(words, at, passage)
                 held = found[part.first + t]
                 if min(question, answer) >= overlap and (item not in held or score > held[item][1]):
                     held[item] = (int(first), score, question, answer)
@@ -193,9 +216,8 @@ def find_items(index: Index, texts: pa.Array, threshold: float = THRESHOLD, over
 
 
 def _item_parts(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
-    """The items (item_id, text) of at least ``2 * RUN_WORDS`` words, shorter
-    ones cannot be told from ordinary text, in parts of bounded size."""
-    rows = items.select("item_id", "text", F.size(F.split(F.trim("text"), r"\s+")).alias("_n")).filter(F.col("_n") >= 2 * RUN_WORDS)
+    """The items (item_id, text) of two words or more, in parts of bounded size."""
+    rows = items.select("item_id", "text", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("_n")).filter("_n > 1")
     total = rows.agg(F.sum("_n")).first()[0] or 0
     parts = 1 + total // MAX_INDEX_WORDS
     for k in range(parts):
@@ -205,7 +227,9 @@ def _item_parts(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
 def leaked_items(docs: DataFrame, items: DataFrame, keep: list[str], threshold: float = THRESHOLD,
                  overlap: float = OVERLAP) -> DataFrame:
     """A row for every document and item it holds: the columns ``keep`` and
-    ``FOUND``.  Null and empty texts hold nothing; every repeated row counts."""
+    ``FOUND``, which take the place of kept ones of the same name.  Null and empty
+    texts hold nothing; every repeated row counts."""
+    keep = [c for c in keep if c.lower() not in {x.split()[0] for x in FOUND.split(", ")}]
     rows = small_batches(docs).select(F.col("text").alias("_text"), *keep)
     out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_text").schema), FOUND])
     names = [*keep, *(x.split()[0] for x in FOUND.split(", "))]
@@ -214,9 +238,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, keep: list[str], threshold:
         known = docs.sparkSession.sparkContext.broadcast(part)
 
         def run(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            index = _index(known.value)
             for batch in batches:
-                hits = [(i, index.ids[item], *x) for i, held in enumerate(find_items(index, batch.column(0), threshold, overlap)) for item, x in held.items()]
+                hits = [(i, index.ids[item], *x) for index in _indexes(known.value)
+                        for i, held in enumerate(find_items(index, batch.column(0), threshold, overlap)) for item, x in held.items()]
                 row, item, *rest = zip(*hits) if hits else [()] * 6
                 types = [pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row, pa.int64())) for c in batch.columns[1:]),
@@ -234,9 +258,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRE
         known = docs.sparkSession.sparkContext.broadcast(part)
 
         def run(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            index = _index(known.value)
             for batch in batches:
-                yield batch.filter(pa.array([not held for held in find_items(index, batch.column(at), threshold, overlap)], pa.bool_()))
+                for index in _indexes(known.value):
+                    batch = batch.filter(pa.array([not held for held in find_items(index, batch.column(at), threshold, overlap)], pa.bool_()))
+                yield batch
 
         docs = small_batches(docs).mapInArrow(run, docs.schema)
     return docs

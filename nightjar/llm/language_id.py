@@ -172,8 +172,11 @@ def with_language(docs: DataFrame, samples: dict[str, list[str]], keep: list[str
 
     Only the text is looked at.  Null texts and texts without a letter are
     ``und``, as is every text if there are no samples; equal entropies go to the
-    first language by name, with score 0.
+    first language by name, with score 0.  These columns take the place of kept ones
+    of the same name.
     """
+    new = ["lang_pred", "score", "entropy"]
+    keep = [c for c in keep if c.lower() not in new]
     known = docs.sparkSession.sparkContext.broadcast(tuple((k, tuple(v)) for k, v in sorted(samples.items())))
     rows = small_batches(docs).select(F.col("text").alias("_text"), *keep)
 
@@ -193,7 +196,7 @@ def with_language(docs: DataFrame, samples: dict[str, list[str]], keep: list[str
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array([n for x in names for n in x], pa.string()),
                  pa.array(np.concatenate([np.zeros(0), *scores])), pa.array(np.concatenate([np.zeros(0), *entropies]))],
-                names=[*keep, "lang_pred", "score", "entropy"])
+                names=[*keep, *new])
 
     schema = rows.drop("_text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "entropy": F.lit(0.0)}).schema
     return rows.mapInArrow(run, schema)

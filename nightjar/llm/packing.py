@@ -19,14 +19,15 @@ import base64
 import os
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from nightjar.llm.words import small_batches
 from nightjar.sources.tables import read_table
@@ -46,19 +47,47 @@ PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset lo
 
 
 class Encoder:
-    """Byte-pair ids of texts as little-endian 32-bit integers."""
+    """Byte-pair ids of texts as little-endian 32-bit integers.
 
-    def __init__(self, ranks: bytes):
+    The split pattern runs out of stack on some 700,000 blanks or line breaks in a
+    row; the slower tokenizer that the vocabulary's JSON ``model`` describes then
+    gives the same ids.
+    """
+
+    def __init__(self, ranks: bytes, model: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
+        self._model = model
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._bpe.encode(text, allowed_special="all"), "<u4").tobytes()
+        try:
+            ids = self._bpe.encode(text, allowed_special="all")
+        except ValueError:
+            ids = self._without_pattern.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    @cached_property
+    def _without_pattern(self) -> Tokenizer:
+        return Tokenizer.from_str(self._model.decode())
 
 
 @lru_cache(1)
-def load_encoder(ranks: bytes) -> Encoder:
-    return Encoder(ranks)
+def load_encoder(ranks: bytes, model: bytes) -> Encoder:
+    return Encoder(ranks, model)
+
+
+def read_vocabulary(ranks_path: str) -> tuple[bytes, bytes]:
+    """What ``load_encoder`` takes: the rank file and the JSON file beside it."""
+    files = []
+    for path in (ranks_path, f"{os.path.splitext(ranks_path)[0]}.json"):
+        with open(path, "rb") as f:
+            files.append(f.read())
+    return tuple(files)
+
+
+def vocabulary(spark: SparkSession, ranks_path: str) -> Broadcast:
+    """``read_vocabulary`` for the tasks of a job."""
+    return spark.sparkContext.broadcast(read_vocabulary(ranks_path))
 
 
 class Piece:
@@ -162,14 +191,13 @@ def pack_documents(docs: DataFrame, ranks_path: str, keep: list[str], window: in
 
     ranks_path: the vocabulary's rank file, read where the job is started.
     """
-    with open(ranks_path, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    files = vocabulary(docs.sparkSession, ranks_path)
     rows = small_batches(docs).select(F.col("text").alias("_text"), *keep)
     schema = rows.drop("_text").schema
     names = [*keep, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = load_encoder(ranks.value), Packer(window, max_open)
+        encoder, packer = load_encoder(*files.value), Packer(window, max_open)
         end, sequence = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 40
         types = None
 

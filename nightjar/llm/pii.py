@@ -72,7 +72,7 @@ def pattern_spans(text: str) -> list[Span]:
     found = list(_emails(text)) if "@" in text else []
     if not _DIGIT.search(text):
         return found
-    found += (("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")))
+    found += (("ip", *m.span()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split(".")))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if len(digits) <= 19 and passes_luhn(digits):
@@ -183,8 +183,8 @@ def with_spans(docs: DataFrame, keep: list[str], terms: DataFrame | None = None)
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with every entity and disclosing term replaced by its kind
     in square brackets; other columns stay as they are."""
-    marked = with_spans(docs.withColumnsRenamed({c: f"_{i}" for i, c in enumerate(docs.columns) if c != "text"}),
-                        [f"_{i}" if c != "text" else c for i, c in enumerate(docs.columns)])
+    plain = [f"_{i}" if c != "text" else c for i, c in enumerate(docs.columns)]
+    marked = with_spans(docs.toDF(*plain), plain)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -204,18 +204,23 @@ def near_duplicate_groups(docs: DataFrame, keep: list[str], shingle_words: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest
-    doc_id (one without an id only if none has one); of repeated rows, one."""
-    marked = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    doc_id (one without an id only if none has one); of repeated rows, one.  All
+    columns stay as they are."""
+    names = docs.columns
+    docs = docs.toDF(*(c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(names)))
+    # two hashes, so that no two of all rows share them
+    marked = docs.withColumn("_row", F.struct(F.xxhash64(*docs.columns).alias("a"), F.xxhash64(F.lit(1), *docs.columns).alias("b")))
     groups = near_duplicate_groups(marked, ["doc_id", "_row"], shingle_words, max_bits)
     kept = (groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("_k"))
             .select("_k._row"))
-    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row").toDF(*names)
 
 
 def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and component of every document of ``documents``; the
     component's id is its smallest doc_id."""
     groups = near_duplicate_groups(read_table(spark, tables, "documents"), ["doc_id"])
-    smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    # stored first, so that Spark can split the join below where a group is large
+    smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id")).checkpoint()
     return (groups.join(smallest, "group")
             .select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"))

@@ -37,3 +37,13 @@ def test_stages_keep_the_columns_and_take_an_empty_table(spark, tables):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         empty = stage(spark, docs.limit(0), tables)
         assert empty.columns == docs.columns and empty.count() == 0
+
+
+def test_stages_leave_other_columns_alone(spark, tables):
+    names = ["score", "entropy", "lang_pred", "_row", "_0", "_lang", "simhash", "group", "spans", "passage", "host"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    for k, name in enumerate(names):
+        docs = docs.withColumn(name, corpus_pipeline.F.concat_ws(":", corpus_pipeline.F.lit(k), "doc_id"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, tables).select(docs.columns).collect()
+        assert rows and all(r[name] == (f"{k}:{r.doc_id}" if r.doc_id is not None else f"{k}") for r in rows for k, name in enumerate(names))

@@ -24,9 +24,8 @@ TEXTS = ["", " ", "a", " a b ", "two  blanks", "line \n next\n\n x\t y ", "it's
 
 
 def test_ids_equal_the_tokenizers(tokenizer):
-    with open(packing.rank_file(), "rb") as f:
-        encoder = packing.Encoder(f.read())
-    for text in TEXTS:
+    encoder = packing.load_encoder(*packing.read_vocabulary(packing.rank_file()))
+    for text in [*TEXTS, "x" + " " * 1_000_000 + "y", "\n" * 1_000_000]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

@@ -33,6 +33,7 @@ def test_patterns_equal_their_literal_reading():
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randrange(1, 14)))
         assert pii.pattern_spans(text) == plain_spans(text), text
+    assert pii.pattern_spans("0" * 5000 + ".1.1.1")[0] == ("ip", 0, 5006) and not pii.pattern_spans("1" * 5000 + ".1.1.1")
     for text in ("1" * 50_000, "1.1.1" * 20_000, "a" * 100_000 + "@", "a@" * 50_000, "+1" * 50_000, "a.b@c" * 20_000):
         assert pii.pattern_spans(text) is not None
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from nightjar.llm import url_templates as u
@@ -41,3 +42,43 @@ def test_a_template_is_judged_by_the_pages_it_covers(spark):
     assert found["http://busy.com/de/1"].template == "busy.com/de/*" and found["http://busy.com/de/1"].blocked > 0.9
     new = found["http://busy.com/en/1"]
     assert (new.template, new.verdict) == ("busy.com/*", "allow") and abs(new.blocked - 60 / 190) < 1e-9
+
+
+def plain_tree(labels: list[tuple[str, list[str], bool | None]]) -> dict[tuple[str, ...], tuple[str, float]]:
+    """Template and share of every (host, *segments), by going through all pages."""
+    known = [x for x in labels if x[2] is not None]
+    prior = sum(x[2] for x in known) / len(known)
+
+    def smooth(own, usual):
+        own = [b for *_, b in own]
+        return (sum(own) + u.SMOOTHING * usual) / (len(own) + u.SMOOTHING)
+
+    def everywhere(node):
+        return [x for x in known if x[1][:len(node)] == node]
+
+    def usual(node):
+        return smooth(everywhere(node), smooth(everywhere(node[:-1]), prior) if node else prior)
+
+    def rate(host, node):
+        return smooth([x for x in everywhere(node) if x[0] == host], usual(node))
+
+    def own(host, node):
+        above, seen = rate(host, node[:-1]), len(everywhere(node))
+        return not node or (seen and abs(rate(host, node) - above) > u.DEVIATIONS * (above * (1 - above) / seen) ** 0.5)
+
+    ends = {(h, *s): max((s[:i] for i in range(len(s) + 1) if own(h, s[:i])), key=len) for h, s, _ in labels}
+    return {page: ("/".join([page[0], *node, "*"]), smooth([x for x in known if x[0] == page[0] and ends[(x[0], *x[1])] == node], usual(node)))
+            for page, node in ends.items()}
+
+
+def test_templates_equal_those_of_a_plain_search(spark):
+    rng = random.Random(7)
+    rules = (("block", "a.com/x/"), ("allow", "a.com/y/"), ("block", "b.com/x/n"), ("allow", "b.com/x/m"), ("allow", "c.com/"))
+    pages = [(rng.choice(["a.com", "a.com", "b.com", "c.com", "d.com"]), [rng.choice("xyz"), *rng.choices("nmk", k=rng.randrange(3))]) for _ in range(600)]
+    found = u.judge_urls(spark.createDataFrame([("http://" + "/".join([h, *s]),) for h, s in pages], "url string"), rules).collect()
+    expected = plain_tree([(h, s, None if r.rule is None else r.verdict == "block") for (h, s), r in zip(pages, found) for r in [next(x for x in found if x.url == "http://" + "/".join([h, *s]))]])
+    for r in found:
+        template, blocked = expected[(r.host, *r.path.split("/")[1:])]
+        assert r.template == template and abs(r.blocked - blocked) < 1e-9
+    undecided = {(r.host, r.verdict) for r in found if r.rule is None}
+    assert {("d.com", "allow"), ("d.com", "block")} <= undecided
