@@ -17,10 +17,10 @@ from nightjar.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language; ``lang`` becomes the predicted one.  Texts
     that are null or have no letter are rejected."""
-    marked = language_id.with_language(docs.withColumnRenamed("lang", "_lang"), language_id.sample_texts(docs),
-                                       [c if c != "lang" else "_lang" for c in docs.columns])
+    plain = docs.select("text", *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(docs.columns) if c != "lang"))
+    marked = language_id.with_language(plain, language_id.sample_texts(docs), plain.columns[1:])
     return (marked.filter(F.col("lang_pred") != language_id.UNKNOWN)
-            .select(*(F.col("lang_pred").alias("lang") if c == "lang" else c for c in docs.columns)))
+            .select(*(F.col("lang_pred" if c == "lang" else f"_{i}").alias(c) for i, c in enumerate(docs.columns))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
