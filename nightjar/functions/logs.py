@@ -92,8 +92,8 @@ def console_file_start(path) -> Column:
 
 # English month abbreviations, January first
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-CRON_CMD = (r"^(" + "|".join(MONTHS) + r") ( \d|\d{2}) (\d{2}):(\d{2}):(\d{2}) (\S+) "
-            r"CRON\[(\d+)\]: \(([^)]*)\) CMD \((.*)\)$")
+CRON_LINE = r"^(" + "|".join(MONTHS) + r") ( \d|\d{2}) (\d{2}):(\d{2}):(\d{2}) (\S+) CRON\[(\d+)\]: "
+CRON_CMD = CRON_LINE + r"\(([^)]*)\) CMD \((.*)\)$"
 
 
 # Groups of a matched line are written out between these separators, so one
@@ -118,6 +118,25 @@ def cron_launch_parts(line, match) -> Column:
     return F.when(m != _col(line), F.split(F.substring(m, 2, 1 << 30), CRON_SEP, 9))
 
 
+def _syslog_time(month: Column, day: Column, hour: Column, minute: Column, second: Column, received_at) -> Column:
+    """Time of a system log line from its five texts; null if there is none."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month).cast("int")
+    recv = _col(received_at)
+    year = F.year(recv) - F.when(month > F.month(recv), 1).otherwise(0)
+    second = second.try_cast("int")
+    at = F.try_make_timestamp_ntz(year, month, F.trim(day).try_cast("int"), hour.try_cast("int"), minute.try_cast("int"), second)
+    return F.when(second < 60, at)
+
+
+def cron_line_fields(line, received_at) -> dict[str, Column]:
+    """Host and time of any line of the cron daemon, both null for other lines.
+    Once the shape is checked, the time has a fixed place."""
+    text = _col(line)
+    ok = text.rlike(CRON_LINE)
+    at = _syslog_time(*(F.substring(text, pos, n) for pos, n in ((1, 3), (5, 2), (8, 2), (11, 2), (14, 2))), received_at)
+    return {"host": F.when(ok, F.substring_index(F.substring(text, 17, 1 << 30), " ", 1)), "at": F.when(ok, at)}
+
+
 def cron_launch_fields(parts, received_at) -> dict[str, Column]:
     """Fields of a cron 'CMD' line from ``cron_launch_parts``; ``fired_at``
     is null for any other line.
@@ -130,16 +149,9 @@ def cron_launch_fields(parts, received_at) -> dict[str, Column]:
     def part(i):
         return p[i - 1]
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(1)).cast("int")
-    recv = _col(received_at)
-    year = F.year(recv) - F.when(month > F.month(recv), 1).otherwise(0)
-    second = part(5).try_cast("int")
-    fired = F.try_make_timestamp_ntz(
-        year, month, F.trim(part(2)).try_cast("int"), part(3).try_cast("int"),
-        part(4).try_cast("int"), second)
     return {
         "host": part(6),
-        "fired_at": F.when(second < 60, fired),
+        "fired_at": _syslog_time(*(part(i) for i in range(1, 6)), received_at),
         "pid": part(7).try_cast("int"),
         "user": part(8),
         "command": part(9),

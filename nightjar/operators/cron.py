@@ -40,6 +40,14 @@ def cron_launches(syslog: DataFrame) -> DataFrame:
     return cron_launches_stream(syslog).select(*LAUNCH_COLUMNS).distinct()
 
 
+def signs_of_life(syslog: DataFrame, heartbeat_lines: DataFrame) -> DataFrame:
+    """(host, at): every time at which a host wrote a cron line, of any kind, or a
+    valid heartbeat; one row per host and time."""
+    fields = L.cron_line_fields("line", "received_at")
+    cron = syslog.select(*(c.alias(name) for name, c in fields.items())).filter(F.col("at").isNotNull())
+    return cron.union(heartbeat_beats(heartbeat_lines)).distinct()
+
+
 def tail_per_host(syslog: DataFrame, n: int = 10) -> DataFrame:
     """The newest ``n`` rows of each host (received_at, then line, descending).
 

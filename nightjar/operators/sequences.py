@@ -8,7 +8,7 @@ per-block aggregate, so no task ever holds more than one block of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,6 +55,30 @@ def previous_value(df: DataFrame, keys: list[str], ts_col: str, out_col: str) ->
             .drop("_day", "_lag", "_first", "_prev_last"))
 
 
+def neighbours(df: DataFrame, keys: list[str], block: Column, order: list[str], value: str,
+               before: str | None = None, after: str | None = None) -> DataFrame:
+    """Add the nearest non-null ``value`` of an earlier (``before``) and of a later
+    row (``after``) of the same keys, null when there is none.
+
+    ``order`` ranks the rows of a key, ``block`` cuts them into stretches of that
+    order (a day, a range of line numbers).  Where a stretch has no such row, the
+    value comes from the nearest one that has, through a table with one row per
+    stretch.
+    """
+    df = df.withColumn("_blk", block)
+    found = F.when(F.col(value).isNotNull(), F.struct(*order, value))
+    ends = df.groupBy(*keys, "_blk").agg(F.min(found).alias("_first"), F.max(found).alias("_last"))
+    near, far = ", ".join(f"`{c}`" for c in order), ", ".join(f"`{k}`" for k in keys)
+    wanted = [(name, side, end) for name, side, end in ((before, "lag", "_last"), (after, "lead", "_first")) if name]
+    for name, side, end in wanted:
+        df = df.withColumn(f"_in_{name}", F.expr(f"{side}(`{value}`) IGNORE NULLS OVER (PARTITION BY {far}, _blk ORDER BY {near})"))
+        ends = ends.withColumn(f"_out_{name}", F.expr(f"{side}({end}) IGNORE NULLS OVER (PARTITION BY {far} ORDER BY _blk)")[value])
+    df = df.join(ends.drop("_first", "_last"), [*keys, "_blk"], "left")
+    for name, _, _ in wanted:
+        df = df.withColumn(name, F.coalesce(f"_in_{name}", f"_out_{name}")).drop(f"_in_{name}", f"_out_{name}")
+    return df.drop("_blk")
+
+
 def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     """Each row ``count_col`` times (restores copies collapsed earlier)."""
     return (df.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col(count_col).cast("int"))))
