@@ -25,10 +25,10 @@ from nightjar.plans import audit, extracts, quality
 from nightjar.plans.common import DEFAULT_SINCE, DEFAULT_WINDOW
 from nightjar.session import new_run_dir
 from nightjar.sinks.merge import merge_line_loads
-from nightjar.sinks.publish import PublishError, publish, read_published
+from nightjar.sinks.publish import PublishError, publish, read_published, write_table
 from nightjar.sinks.sheets import read_sheets, write_sheets
 from nightjar.sinks.text import append_lines
-from nightjar.sinks.versioned import NULL_PARTITION, VersionedTable
+from nightjar.sinks.versioned import NULL_PARTITION, Version, VersionedTable
 from nightjar.sources.tables import DICTIONARY_TABLES, Tables, read_table
 
 Echo = Callable[[str], None]
@@ -67,12 +67,7 @@ def run_sales_extract(spark: SparkSession, tables_dir: str, out_root: str, date_
     run_id = run_id or f"sales_{start}_{end}_{dt.datetime.now():%Y%m%d%H%M%S%f}"
 
     def write(path: str) -> int:
-        rows.write.mode("errorifexists").parquet(f"{path}/parquet")
-        _say(echo, "✔ .to_parquet")
-        snap = spark.read.parquet(f"{path}/parquet")
-        write_sheets(snap, f"{path}/sheets", [F.col("order_date"), F.col("order_id"), F.col("line_no")])
-        _say(echo, "✔ .to_csv")
-        return snap.count()
+        return write_table(rows, f"{path}/parquet", f"{path}/sheets", ["order_date", "order_id", "line_no"], lambda step: _say(echo, f"✔ {step}"))
 
     try:
         result = publish(spark, out_root, run_id, write, upload)
@@ -102,12 +97,7 @@ def run_orders_with_tags(spark: SparkSession, tables_dir: str, out_root: str, da
     rows = extracts.orders_with_tags(spark, tables_dir, start, end)
 
     def write(path: str) -> int:
-        rows.write.mode("errorifexists").parquet(f"{path}/parquet")
-        _say(echo, "✔ .to_parquet")
-        snap = spark.read.parquet(f"{path}/parquet")
-        write_sheets(snap.drop("tags"), f"{path}/sheets", [F.col("order_date"), F.col("order_id")])
-        _say(echo, "✔ .to_csv")
-        return snap.count()
+        return write_table(rows, f"{path}/parquet", f"{path}/sheets", ["order_date", "order_id"], lambda step: _say(echo, f"✔ {step}"))
 
     result = publish(spark, out_root, f"orders_with_tags_{start}_{end}_{dt.datetime.now():%Y%m%d%H%M%S%f}", write)
     _say(echo, f"✔ {L.UPLOAD_MARK}")
@@ -130,10 +120,8 @@ def run_dictionaries_snapshot(spark: SparkSession, tables_dir: str, out_root: st
         copies = {}
         for name in DICTIONARY_TABLES:
             df = read_table(spark, tables_dir, name)
-            df.write.mode("errorifexists").parquet(f"{path}/parquet/{name}")
-            copy = spark.read.parquet(f"{path}/parquet/{name}")
-            write_sheets(copy, f"{path}/sheets/{name}", [F.col(copy.columns[0])])
-            copies[name] = copy
+            write_table(df, f"{path}/parquet/{name}", f"{path}/sheets/{name}", df.columns[:1])
+            copies[name] = spark.read.parquet(f"{path}/parquet/{name}")
             _say(echo, f"✔ {name}")
         extracts.shapes(spark, copies).coalesce(1).write.parquet(f"{path}/manifest")
         return len(copies)
@@ -257,10 +245,12 @@ def _extract_at(t: Tables, at: dt.datetime, date_start=None, date_end=None) -> D
             .withColumn("month", F.trunc("order_date", "MM")))
 
 
-def refresh_window(table: VersionedTable, fresh: DataFrame, date_start, date_end) -> None:
+def refresh_window(table: VersionedTable, fresh: DataFrame, date_start, date_end) -> Version:
     """Replace the whole months of ``[date_start, date_end]`` in ``table`` with
     ``fresh`` restricted to the window, in one commit.  Months outside the
-    window keep their folders; an empty ``fresh`` empties the window."""
+    window keep their folders; an empty ``fresh`` empties the window.  Refreshes of
+    other windows may run at the same time: one that was not the first to commit
+    begins again from the new version."""
     start, end = check_window(date_start, date_end)
     if start.day != 1 or month_bounds(end)[1] != end:
         raise ValueError("a refresh window must consist of whole months")
@@ -270,7 +260,7 @@ def refresh_window(table: VersionedTable, fresh: DataFrame, date_start, date_end
         months.append(m.isoformat())
         m = month_bounds(m)[1] + dt.timedelta(days=1)
     inside = fresh.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
-    table.commit(inside, months, {"refreshed": f"{start}..{end}"})
+    return table.commit(inside, months, {"refreshed": f"{start}..{end}"}, again=True)
 
 
 def run_last2month_refresh(spark: SparkSession, tables_dir: str, root: str,

@@ -1,8 +1,8 @@
 """Publishing finished extracts so readers see a whole run or the previous one.
 
 Each publish writes into a folder of its own (``runs/<run_id>-<attempt>``),
-counts the rows it finds there, and only then appends one row to the
-manifest (``_manifest``).  Readers open the folder of the newest
+compares the rows it finds there with those that were extracted
+(``write_table``), and only then appends one row to the manifest (``_manifest``).  Readers open the folder of the newest
 manifest row with status ``published``; an open reader never blocks a
 publish and never sees a half-written folder.  A publish that fails (write
 error, count mismatch, upload refused) appends a ``failed`` row with the
@@ -17,9 +17,12 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from nightjar.sinks.files import file_names
+from nightjar.sinks.sheets import read_sheets, write_sheets
 
 MANIFEST_SCHEMA = StructType([
     StructField("run_id", StringType(), False),
@@ -46,12 +49,10 @@ class PublishResult:
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """All publish attempts under ``root`` (empty when none)."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/_manifest")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    path = f"{root.rstrip('/')}/_manifest"
+    if not file_names(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
 
 def _append_manifest(spark: SparkSession, root: str, row: PublishResult) -> None:
@@ -89,6 +90,28 @@ def publish(spark: SparkSession, root: str, run_id: str, write: Callable[[str],
     return result
 
 
+def write_table(df: DataFrame, snapshot: str, sheets: str, order: list[str], done: Callable[[str], None] | None = None) -> int:
+    """Write ``df`` as a Parquet snapshot and, from there, as CSV sheets in the given
+    order, without the columns that are lists.  Returns the number of rows.
+
+    The rows are counted while they are extracted, and again in both copies; a
+    difference is an error.  ``done`` is told each step.
+    """
+    spark, extracted = df.sparkSession, Observation()
+    df.observe(extracted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(snapshot)
+    if done:
+        done(".to_parquet")
+    copy = spark.read.parquet(snapshot)
+    flat = copy.select(*(f.name for f in copy.schema if not isinstance(f.dataType, ArrayType)))
+    write_sheets(flat, sheets, [F.col(c) for c in order])
+    if done:
+        done(".to_csv")
+    counts = extracted.get["n"], copy.count(), read_sheets(spark, sheets, flat.schema).count()
+    if len(set(counts)) > 1:
+        raise ValueError("{} rows extracted, {} in the snapshot, {} in the sheets".format(*counts))
+    return counts[0]
+
+
 def publish_frame(df: DataFrame, root: str, run_id: str,
                   upload: Callable[[str], None] | None = None) -> PublishResult:
     """Publish ``df`` as a Parquet folder; the manifest records the row count
