@@ -55,6 +55,21 @@ def previous_value(df: DataFrame, keys: list[str], ts_col: str, out_col: str) ->
             .drop("_day", "_lag", "_first", "_prev_last"))
 
 
+def row_numbers(df: DataFrame, keys: list[str], block: Column, order: list[str], out_col: str) -> DataFrame:
+    """Add ``out_col``: the row's number among those of its keys in ``order``, from 1.
+
+    Rows are counted inside stretches of that order (``block``); the rows of all
+    earlier stretches are added from a table with one row per stretch.
+    """
+    df = df.withColumn("_blk", block)
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    local = F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(*order))
+    return (df.withColumn("_local", local).join(offsets, [*keys, "_blk"])
+            .withColumn(out_col, F.col("_local") + F.col("_off")).drop("_blk", "_local", "_off"))
+
+
 def neighbours(df: DataFrame, keys: list[str], block: Column, order: list[str], value: str,
                before: str | None = None, after: str | None = None) -> DataFrame:
     """Add the nearest non-null ``value`` of an earlier (``before``) and of a later

@@ -286,7 +286,7 @@ def sales_last2month_refresh(spark: SparkSession, tables_dir: str,
     return run_last2month_refresh(spark, tables_dir, root, as_of)
 
 
-def _extract_at_sql(at: str) -> str:
+def extract_at_sql(at: str) -> str:
     return f"""
 SELECT c.order_id, c.line_no, o.order_no, CAST(o.order_ts AS DATE) AS order_date, lower(trim(o.status)) AS status,
        o.buyer_id, b.buyer_name, o.shop_id, sh.shop_name, c.product_id, p.product_name, p.category,
@@ -302,10 +302,10 @@ WHERE (o.deleted_at IS NULL OR o.deleted_at > TIMESTAMP '{at}') AND o.order_ts I
 
 
 SALES_LAST2MONTH_REFRESH_SQL = f"""
-SELECT * FROM ({_extract_at_sql('2020-11-01 00:00:00')})
+SELECT * FROM ({extract_at_sql('2020-11-01 00:00:00')})
 WHERE order_date < DATE '2020-10-01' OR order_date > DATE '2020-11-30'
 UNION ALL
-SELECT * FROM ({_extract_at_sql('2020-11-30 23:59:59')})
+SELECT * FROM ({extract_at_sql('2020-11-30 23:59:59')})
 WHERE order_date BETWEEN DATE '2020-10-01' AND DATE '2020-11-30'
 """
 
@@ -376,7 +376,7 @@ def sales_backfill_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SALES_BACKFILL_BY_MONTH_SQL = """
-WITH s AS (""" + _extract_at_sql("9999-12-31 00:00:00").replace(
+WITH s AS (""" + extract_at_sql("9999-12-31 00:00:00").replace(
     "(o.deleted_at IS NULL OR o.deleted_at > TIMESTAMP '9999-12-31 00:00:00')", "o.deleted_at IS NULL") + """),
 m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(order_ts)), date_trunc('month', max(order_ts)), INTERVAL 1 MONTH)) AS DATE) AS month_start
       FROM sale_orders WHERE deleted_at IS NULL AND order_ts IS NOT NULL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparison import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from nightjar.plans import audit, extracts, jobs, quality, reports
+from nightjar.plans import audit, changes, extracts, fires, jobs, nightly, quality, reports, uploads
 
 PAIRS = [
     (extracts, "extract_window"), (extracts, "sales_source_extract"), (extracts, "month_windows"),
@@ -30,6 +30,8 @@ PAIRS = [
     (jobs, "dictionaries_snapshot"), (jobs, "orders_sheet_roundtrip"), (jobs, "lines_snapshot_roundtrip"),
     (jobs, "sales_last2month_refresh"), (jobs, "sales_backfill_by_month"),
     (jobs, "orders_incremental_merge"), (jobs, "lines_current_state"),
+    (fires, "fire_outcomes"), (fires, "host_outages"), (nightly, "nightly_run"), (changes, "closed_month_changes"),
+    (uploads, "extract_coverage"), (uploads, "upload_lock_recovery"), (uploads, "published_files_check"),
 ]
 
 
