@@ -71,11 +71,17 @@ def sales_lines(orders: DataFrame, lines: DataFrame, date_start=None, date_end=N
     Lines are joined to the orders first and reduced to the latest load
     afterwards: all loads of a line share its order, so the result equals
     reducing first, and the reduction then runs on the join's partitioning.
+    With a window, the span of its order ids is looked up at once.
     """
     o = (live_orders(orders, date_start, date_end, as_of)
          .select("order_id", "order_no", "order_ts", "status", "buyer_id", "shop_id",
                  "manager_code"))
     ln = lines.select(*line_columns)
+    if date_start is not None or date_end is not None:
+        # Order ids rise with time, so the window's span of ids lets the scan of the
+        # lines skip most of the table.
+        low, high = o.agg(F.min("order_id"), F.max("order_id")).first()
+        ln = ln.filter(F.lit(False) if low is None else F.col("order_id").between(low, high))
     if as_of is not None:
         ln = ln.filter(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
     joined = ln.join(o, "order_id")

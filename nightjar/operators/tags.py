@@ -15,22 +15,23 @@ def normalised_tags(tags: DataFrame) -> DataFrame:
             .filter(F.col("tag").isNotNull()))
 
 
-def first_tagged(tags: DataFrame) -> DataFrame:
-    """One row per (order_id, normalised tag) with the earliest tagging time.
+def first_tagged(orders: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row per order of ``orders`` and normalised tag with the earliest tagging
+    time.  Tags of other orders are left out before anything is shuffled.
 
     A hash aggregate with map-side combine: repeated rows and spelling
     variants collapse before the shuffle.
     """
-    return (normalised_tags(tags).groupBy("order_id", "tag")
+    own = tags.join(orders.select("order_id"), "order_id", "left_semi")
+    return (normalised_tags(own).groupBy("order_id", "tag")
             .agg(F.min("tagged_at").alias("first_tagged_at")))
 
 
 def tags_long(orders: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per order of ``orders`` and distinct normalised tag; an order
-    without a tag gives one row with null tag.  Tags of other orders are
-    dropped by the join."""
+    without a tag gives one row with null tag."""
     return (orders.select("order_id")
-            .join(first_tagged(tags), "order_id", "left")
+            .join(first_tagged(orders, tags), "order_id", "left")
             .select("order_id", "tag", "first_tagged_at"))
 
 
@@ -41,7 +42,7 @@ def tags_wide(orders: DataFrame, tags: DataFrame) -> DataFrame:
     The per-order tag list is built after the (order_id, tag) pairs are
     already distinct, so each collected group is one order's tags.
     """
-    per_order = (first_tagged(tags).groupBy("order_id")
+    per_order = (first_tagged(orders, tags).groupBy("order_id")
                  .agg(F.array_sort(F.collect_list("tag")).alias("tags")))
     return (orders.join(per_order, "order_id", "left")
             .withColumn("tags_text", F.array_join("tags", ", "))

@@ -24,11 +24,11 @@ from nightjar.operators.sales import LINE_COLUMNS, SALES_COLUMNS, sales_lines, s
 from nightjar.plans import audit, extracts, quality
 from nightjar.plans.common import DEFAULT_SINCE, DEFAULT_WINDOW
 from nightjar.session import new_run_dir
-from nightjar.sinks.merge import merge_line_loads
+from nightjar.sinks.merge import merge_line_loads, range_bucket
 from nightjar.sinks.publish import PublishError, publish, read_published, write_table
 from nightjar.sinks.sheets import read_sheets, write_sheets
 from nightjar.sinks.text import append_lines
-from nightjar.sinks.versioned import NULL_PARTITION, Version, VersionedTable
+from nightjar.sinks.versioned import Version, VersionedTable
 from nightjar.sources.tables import DICTIONARY_TABLES, Tables, read_table
 
 Echo = Callable[[str], None]
@@ -389,37 +389,32 @@ GROUP BY m.month_start
 
 # --- incremental merge of changed orders ----------------------------------------------------
 
-def _order_month():
-    return F.trunc(F.to_date("order_ts"), "MM")
+# Order ids in one partition of the stored copy.
+IDS_PER_PART = 1_000_000
+
+
+def _id_range():
+    return range_bucket("order_id", IDS_PER_PART)
 
 
 def merge_order_changes(table: VersionedTable, changes: DataFrame) -> None:
     """Merge change rows into the stored order copy in one commit.
 
     Rows with ``deleted_at`` set are removed, other rows inserted or
-    replaced by ``order_id``.  Only the order months holding a changed order
-    (before or after the change) are rewritten.  The new watermark (the
+    replaced by ``order_id``.  The copy is partitioned by ranges of ids, so only the
+    ranges of changed orders are read and rewritten.  The new watermark (the
     latest change time seen) is stored in the same commit, so it is recorded
     only if the data is.  Merging the same changes again gives the same copy.
     """
-    spark = table.spark
     version = table.current()
-    current = table.read(version)
-    keys = changes.select("order_id").distinct()
-    touched_new = changes.filter(F.col("deleted_at").isNull()).select(_order_month().alias("month"))
-    months = touched_new
-    if current is not None:
-        months = months.unionByName(current.join(keys, "order_id", "left_semi").select("month"))
-    touched = [r[0] for r in months.distinct().collect()]
-    names = [m.isoformat() if m is not None else NULL_PARTITION for m in touched]
-    upserts = changes.filter(F.col("deleted_at").isNull()).drop("change").withColumn("month", _order_month())
-    kept = None
-    if current is not None and names:
-        kept = table.read(version, names).join(keys, "order_id", "left_anti")
-    rows = upserts if kept is None else kept.unionByName(upserts)
+    touched = [str(r[0]) for r in changes.select(_id_range()).distinct().collect()]
+    rows = changes.filter(F.col("deleted_at").isNull()).drop("change").withColumn("id_range", _id_range())
+    stored = table.read(version, touched)
+    if stored is not None:
+        rows = stored.join(changes.select("order_id"), "order_id", "left_anti").unionByName(rows)
     stamp = changes.agg(F.max(F.greatest("updated_at", F.coalesce("deleted_at", "updated_at")))).first()[0]
     props = {"watermark": str(stamp if stamp is not None else version.props.get("watermark", ""))}
-    table.commit(rows, names, props, base=version)
+    table.commit(rows, touched, props, base=version)
 
 
 def run_orders_incremental_merge(spark: SparkSession, tables_dir: str, root: str,
@@ -427,13 +422,13 @@ def run_orders_incremental_merge(spark: SparkSession, tables_dir: str, root: str
     """Seed the stored copy as of ``since`` when the table is new, then merge
     the orders changed after its watermark."""
     orders = read_table(spark, tables_dir, "sale_orders")
-    table = VersionedTable(spark, root, "month")
+    table = VersionedTable(spark, root, "id_range")
     version = table.current()
     if version.number == 0:
         t = F.lit(as_datetime(since)).cast("timestamp_ntz")
         seed = orders.filter((F.col("updated_at") <= t)
                              & (F.col("deleted_at").isNull() | (F.col("deleted_at") > t)))
-        version = table.commit(seed.withColumn("month", _order_month()), [], {"watermark": str(as_datetime(since))})
+        version = table.commit(seed.withColumn("id_range", _id_range()), [], {"watermark": str(as_datetime(since))})
     watermark = version.props.get("watermark") or str(as_datetime(since))
     merge_order_changes(table, extracts.changed_since(orders, watermark))
     return table.read().select(*extracts.ORDER_COLUMNS)

@@ -234,11 +234,14 @@ GROUP BY s.month, s.product_id, p.product_name
 # --- month close summary ----------------------------------------------------------------------
 
 def month_close_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Month-end figures: orders, buyers, lines, revenue, average order value."""
-    return (_fact(spark, tables_dir).groupBy("month")
-            .agg(F.countDistinct("order_id").alias("n_orders"),
+    """Month-end figures: orders, buyers, lines, revenue, average order value.
+    Lines are added up per order first, where they lie together already."""
+    orders = (_fact(spark, tables_dir).groupBy("order_id", "month", "buyer_id")
+              .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("amount").alias("amount")))
+    return (orders.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.countDistinct("buyer_id").alias("n_buyers"),
-                 F.count(F.lit(1)).alias("n_lines"),
+                 F.sum("n_lines").alias("n_lines"),
                  revenue().alias("revenue"))
             .withColumn("avg_order_value", F.col("revenue") / F.col("n_orders")))
 
@@ -453,13 +456,14 @@ WHERE n_prev = 28 AND sd_28 > 0 AND abs(revenue - mean_28) > 3 * sd_28
 def sales_rollup_region_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue per shop, per region and overall in one result.
 
-    ``rollup`` expands each row to its three grouping levels inside one
-    aggregate; the grouping id tells a rolled-up null from a real null key.
+    ``rollup`` expands each order to its three grouping levels inside one
+    aggregate; the grouping id tells a rolled-up null from a real null key.  An
+    order has one month and shop, so its lines are added up before.
     """
     shops = read_table(spark, tables_dir, "shops").select("shop_id", "region_name")
-    fact = _fact(spark, tables_dir).join(shops, "shop_id", "left")
-    agg = (fact.rollup("month", "region_name", "shop_id")
-           .agg(F.countDistinct("order_id").alias("n_orders"), revenue().alias("revenue"),
+    orders = _fact(spark, tables_dir).groupBy("order_id", "month", "shop_id").agg(F.sum("amount").alias("amount"))
+    agg = (orders.join(shops, "shop_id", "left").rollup("month", "region_name", "shop_id")
+           .agg(F.count(F.lit(1)).alias("n_orders"), revenue().alias("revenue"),
                 F.grouping_id("month", "region_name", "shop_id").alias("_gid")))
     level = (F.when(F.col("_gid") == 0, "shop").when(F.col("_gid") == 1, "region")
              .when(F.col("_gid") == 3, "total"))

@@ -13,19 +13,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nightjar.functions import logs as L
 from nightjar.functions.dates import parse_stamp
 from nightjar.operators import cron as C
 from nightjar.operators import runlog as R
 from nightjar.operators.ranges import range_join
 from nightjar.operators.sales import LINE_COLUMNS
-from nightjar.sinks.merge import BatchLog, bucket_of, merge_latest, merge_line_loads
+from nightjar.sinks.merge import merge_latest, merge_line_loads
 from nightjar.sinks.versioned import VersionedTable
 
-BUCKETS = 64
+
+def _day(at) -> Column:
+    """Partition of a time: its day as a number, 0 for none."""
+    return F.coalesce(F.date_format(at, "yyyyMMdd").cast("int"), F.lit(0))
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -48,21 +52,21 @@ def start_console_outcomes(lines: DataFrame, state_root: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep run outcomes current while console lines arrive in any order.
 
-    Each batch merges its lines into the stored lines (hash buckets of the
-    console file), then recomputes the outcomes of every file in the touched
-    buckets from the stored lines and replaces those buckets' outcomes.
+    Each batch merges its lines into the stored lines (partitioned by the day in the
+    console file's name), then recomputes the outcomes of every file of the touched
+    days from the stored lines and replaces those days' outcomes.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         stored = VersionedTable(spark, f"{state_root}/lines", "bucket")
         touched = merge_latest(stored, df.select("log_file", "line_no", "line"),
-                               ["log_file", "line_no"], "line_no", ["log_file"], BUCKETS)
+                               ["log_file", "line_no"], "line_no", [], 0, bucket=_day(L.console_file_start("log_file")))
         if not touched:
             return
         files = stored.read(parts=touched)
         outcomes = R.run_outcomes(R.typed_lines(files.drop("bucket")))
         VersionedTable(spark, f"{state_root}/outcomes", "bucket").commit(
-            outcomes.withColumn("bucket", bucket_of(["log_file"], BUCKETS)), touched)
+            outcomes.withColumn("bucket", _day(L.console_file_start("log_file"))), touched)
 
     return _start(lines, batch, checkpoint, available_now, "console_outcomes")
 
@@ -133,7 +137,7 @@ def start_fires_per_hour(syslog: DataFrame, state_root: str, checkpoint_root: st
         spark = df.sparkSession
         launches = VersionedTable(spark, f"{state_root}/launches", "bucket")
         touched = merge_latest(launches, df, list(C.LAUNCH_COLUMNS), "received_at", [], 0, earliest=True,
-                               bucket=F.date_format("fired_at", "yyyyMMdd").cast("int"))
+                               bucket=_day("fired_at"))
         if not touched:
             return
         counts = (launches.read(parts=touched)
@@ -158,45 +162,43 @@ def fires_per_hour_result(spark: SparkSession, state_root: str) -> DataFrame | N
 
 # --- heartbeat lines -> status per host ----------------------------------------------------------------
 
-def start_heartbeat_status(lines: DataFrame, state_root: str, checkpoint_root: str,
-                           available_now: bool = True) -> list[StreamingQuery]:
+def start_heartbeat_status(lines: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Latest beat, distinct beats and invalid lines per host.
 
-    Valid beats go through a streaming de-duplication on (host, beat_ts)
-    and a stateful per-host aggregate; invalid lines through a per-host
-    count.  Both emit their changed rows to batch logs.
+    Each batch merges its beats into a table partitioned by day and counts the days
+    it touches anew.  Invalid lines have nothing to tell them apart, so their counts
+    are stored with the number of the batch; a replayed one is left out.
     """
-    parsed = lines.select("host", parse_stamp(F.col("value")).alias("beat_ts"))
-    valid = (parsed.filter(F.col("beat_ts").isNotNull()).dropDuplicates(["host", "beat_ts"])
-             .groupBy("host").agg(F.max("beat_ts").alias("last_beat"),
-                                  F.count(F.lit(1)).alias("n_beats")))
-    invalid = (parsed.filter(F.col("beat_ts").isNull()).groupBy("host")
-               .agg(F.count(F.lit(1)).alias("n_invalid")))
-    queries = []
-    for name, df in (("valid", valid), ("invalid", invalid)):
-        log = f"{state_root}/{name}"
-
-        def batch(d: DataFrame, batch_id: int, log=log) -> None:
-            BatchLog(d.sparkSession, log).write(d, batch_id)
-
-        w = (df.writeStream.outputMode("update").foreachBatch(batch)
-             .option("checkpointLocation", f"{checkpoint_root}/{name}").queryName(f"heartbeat_{name}"))
-        if available_now:
-            w = w.trigger(availableNow=True)
-        queries.append(w.start())
-    return queries
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        parsed = df.select("host", parse_stamp(F.col("value")).alias("beat_ts"))
+        beats = VersionedTable(spark, f"{state_root}/beats", "bucket")
+        touched = merge_latest(beats, parsed.filter("beat_ts is not null"), ["host", "beat_ts"], "beat_ts", [], 0, bucket=_day("beat_ts"))
+        if touched:
+            counts = beats.read(parts=touched).groupBy("bucket", "host").agg(F.max("beat_ts").alias("last_beat"), F.count("*").alias("n_beats"))
+            VersionedTable(spark, f"{state_root}/days", "bucket").commit(counts, touched)
+        invalid = VersionedTable(spark, f"{state_root}/invalid", "bucket")
+        version = invalid.current()
+        if int(version.props.get("last_batch", "-1")) < batch_id:
+            new = parsed.filter("beat_ts is null").groupBy("host").agg(F.count("*").alias("n_invalid"))
+            before = invalid.read(version)
+            if before is not None:
+                new = new.unionByName(before.drop("bucket")).groupBy("host").agg(F.sum("n_invalid").alias("n_invalid"))
+            invalid.commit(new.withColumn("bucket", F.lit(0)), ["0"], {"last_batch": str(batch_id)}, base=version)
+
+    return _start(lines, batch, checkpoint, available_now, "heartbeat_status")
 
 
 def heartbeat_status_result(spark: SparkSession, state_root: str) -> DataFrame | None:
-    valid = BatchLog(spark, f"{state_root}/valid").latest(["host"])
-    if valid is None:
+    days = VersionedTable(spark, f"{state_root}/days", "bucket").read()
+    if days is None:
         return None
-    invalid = BatchLog(spark, f"{state_root}/invalid").latest(["host"])
+    hosts = days.groupBy("host").agg(F.max("last_beat").alias("last_beat"), F.sum("n_beats").alias("n_beats"))
+    invalid = VersionedTable(spark, f"{state_root}/invalid", "bucket").read()
     if invalid is None:
-        return valid.withColumn("n_invalid", F.lit(0).cast("bigint"))
-    return (valid.join(invalid, "host", "left")
-            .select("host", "last_beat", "n_beats",
-                    F.coalesce("n_invalid", F.lit(0)).cast("bigint").alias("n_invalid")))
+        return hosts.withColumn("n_invalid", F.lit(0).cast("bigint"))
+    return (hosts.join(invalid, "host", "left")
+            .select("host", "last_beat", "n_beats", F.coalesce("n_invalid", F.lit(0)).cast("bigint").alias("n_invalid")))
 
 
 # --- cron log + schedule -> missed-run alerts ----------------------------------------------------------
@@ -208,7 +210,8 @@ def start_missed_run_alerts(syslog: DataFrame, expected: DataFrame, state_root:
     """Alert once per expected fire that passed ``fire_ts + grace + lateness``
     (on the stream's received time) without a matching launch received by then.
 
-    Launches are kept in a table bucketed by fire day.  Each batch advances
+    Launches are kept in a table partitioned by day, of which only the days of due
+    fires are read.  Each batch advances
     the stream's greatest received time, decides exactly the fires whose
     deadline falls between the previous and the new greatest time (a range
     anti-join against launches received by the deadline), and commits the
@@ -226,8 +229,8 @@ def start_missed_run_alerts(syslog: DataFrame, expected: DataFrame, state_root:
             return
         launches = VersionedTable(spark, f"{state_root}/launches", "bucket")
         new = C.cron_launches_stream(df).select("host", "command", "fired_at", "received_at")
-        merge_latest(launches, new, ["host", "command", "fired_at"], "received_at", ["host", "command"],
-                     BUCKETS, earliest=True)
+        merge_latest(launches, new, ["host", "command", "fired_at"], "received_at", [], 0, earliest=True,
+                     bucket=_day("fired_at"))
         top = df.agg(F.max("received_at")).first()[0]
         old_max = version.props.get("max_received")
         times = [t for t in (top, dt.datetime.fromisoformat(old_max) if old_max else None) if t]
@@ -238,7 +241,11 @@ def start_missed_run_alerts(syslog: DataFrame, expected: DataFrame, state_root:
         due = expected.filter(deadline <= F.lit(new_max).cast("timestamp_ntz"))
         if old_max:
             due = due.filter(deadline > F.lit(dt.datetime.fromisoformat(old_max)).cast("timestamp_ntz"))
-        seen = launches.read()
+        days = None  # all
+        if old_max:
+            first = dt.datetime.fromisoformat(old_max) - dt.timedelta(seconds=horizon)
+            days = [f"{first + dt.timedelta(days=i):%Y%m%d}" for i in range((new_max.date() - first.date()).days + 1)]
+        seen = launches.read(parts=days)
         missed = due
         if seen is not None:
             # a launch counts only if it was received by the fire's deadline
