@@ -9,7 +9,8 @@ entity with at least ``MIN_SHARE`` probability, which tells ``MIN_BITS`` or more
 bits about it, discloses it and is generalised wherever it stands.  (Sanchez and
 Batet, "C-sanitized: a privacy model for document redaction and sanitization",
 2016.)  Copies of one text count as one witness, and ``MIN_CONTEXTS`` different
-ones are needed.
+ones are needed.  Most entities appear once or twice in a corpus, and there a name
+shows by being part of the address it stands beside; for such a word one is enough.
 
 Words are letters only; their counts come from all documents.
 """
@@ -84,21 +85,23 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every entity found, and for every word in and near it: the entity, the
-    word (0 for the entity itself) and a hash of all words around."""
+    word (0 for the entity itself), a hash of all words around, and whether the word
+    is both part of the entity and beside it."""
     for batch in batches:
         held = [(t, s) for t in batch.column(0).to_pylist() if t and (s := pattern_spans(t))]
-        rows: list[tuple[int, int, int]] = []
+        rows: list[tuple[int, int, int, bool]] = []
         for part in words_of(pa.array([t for t, _ in held], pa.string()), lower=True, breaks=NO_LETTER):
             bounds, (begins, _) = part.bounds(), part.characters()
             for (text, spans), a, b in zip(held[part.first:part.last], bounds, bounds[1:]):
                 for kind, start, end in spans:
                     first, last = a + np.searchsorted(begins[a:b], (start, end))
                     near = part.hash[max(a, first - NEAR_WORDS):min(b, last + NEAR_WORDS)]
+                    named = set(part.hash[first:last].tolist()) & {*part.hash[max(a, first - NEAR_WORDS):first].tolist(), *part.hash[last:min(b, last + NEAR_WORDS)].tolist()}
                     entity = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}")
                     context = xxhash.xxh64_intdigest(near.tobytes())
-                    rows += ((entity, w, context) for w in (0, *near.tolist()))
-        found = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.copy()], names=["entity", "term", "context"])
+                    rows += ((entity, w, context, w in named) for w in (0, *near.tolist()))
+        found = np.array(rows, np.uint64).reshape(-1, 4).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.copy()], names=["entity", "term", "context", "named"])
 
 
 def _places(terms: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -120,10 +123,10 @@ def _parts(terms: DataFrame) -> Iterator[Broadcast]:
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``term``, a word's hash, of every word that gives an entity away."""
     texts = small_batches(docs).select("text")
-    near = (texts.mapInArrow(_mentions, "entity long, term long, context long")
-            .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-            .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).checkpoint())
-    pairs = near.filter((F.col("term") != 0) & (F.col("contexts") >= MIN_CONTEXTS))
+    near = (texts.mapInArrow(_mentions, "entity long, term long, context long, named long")
+            .groupBy("entity", "term", "context").agg(F.count("*").alias("n"), F.max("named").alias("named"))
+            .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"), F.max("named").alias("named")).checkpoint())
+    pairs = near.filter((F.col("term") != 0) & ((F.col("contexts") >= MIN_CONTEXTS) | (F.col("named") > 0)))
     counts = []
     for terms in _parts(pairs):
         def count(batches: Iterator[pa.RecordBatch], terms=terms) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,7 @@ def test_terms_that_give_an_entity_away(spark):
     rows = [(i, f"{words(300)} Zorblax zorblax@mail.example {words(20)}") for i in range(5)]
     rows += [(i, f"{words(200)} user{i}@mail.example {words(100)}") for i in range(5, 60)]
     rows += [(60 + i, f"{words(50)} so says zorblax, here é.") for i in range(2)]
-    rows += [(70, "once nobody nobody@mail.example again")] * 9  # copies are one witness
+    rows += [(70, "once nobody somebody@mail.example again")] * 9  # copies are one witness
     rows += [(80, None), (None, ""), (81, "plain")]
     docs = spark.createDataFrame([(i, t, "k") for i, t in rows], "doc_id long, text string, spans0 string").withColumnRenamed("spans0", "kind")
     found = {r.doc_id: r.spans for r in pii.with_spans(docs, ["doc_id", "kind"]).collect()}
@@ -71,3 +71,15 @@ def test_counts_and_listed_spans_of_a_table(spark, tmp_path):
     for i, text in texts.items():
         listed = ",".join(f"{kind}:{a}:{b}" for kind, a, b in plain_spans(text or ""))
         assert rows[i].spans == listed and rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_a_name_in_its_address_needs_one_document(spark):
+    rng = random.Random(8)
+    common = ["info", "contact", "office", *(f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst")]
+    rows = [(i, " ".join(rng.choices(common, k=300))) for i in range(40)]
+    rows += [(50, "ask Quendolin Varga, quendolin.varga@mail.example, or the contact office contact@office.example"), (51, "Mrs Varga will answer"), (52, "write to Telmo at info@mail.example")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in pii.sanitise(docs).collect()}
+    assert texts[50] == "ask [TERM] [TERM], [EMAIL], or the contact office [EMAIL]"
+    assert texts[51] == "Mrs [TERM] will answer" and texts[52] == "write to Telmo at [EMAIL]"
+    assert all(texts[i] == text for i, text in rows[:40])
