@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 4 << 20
 TEXT_ROWS = 1000
+BATCH_BYTES = 4 << 20
 _PIECE_WORDS = 250_000
 
 _SPACE = np.zeros(256, bool)
@@ -53,9 +54,10 @@ class Words(NamedTuple):
 
 
 def small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, with the session set to hand texts to Python ``TEXT_ROWS`` rows at
-    a time: a worker holds a batch several times over."""
+    """``docs``, with the session set to hand texts to Python ``TEXT_ROWS`` rows or
+    ``BATCH_BYTES`` at a time: a worker holds a batch several times over."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return docs
 
 
