@@ -27,7 +27,6 @@ import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from nightjar.llm.words import small_batches
 from nightjar.sources.tables import read_table
@@ -67,7 +66,9 @@ class Encoder:
         return np.array(ids, "<u4").tobytes()
 
     @cached_property
-    def _without_pattern(self) -> Tokenizer:
+    def _without_pattern(self):
+        from tokenizers import Tokenizer  # rarely needed, and large
+
         return Tokenizer.from_str(self._model.decode())
 
 

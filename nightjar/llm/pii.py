@@ -162,51 +162,56 @@ def _term_spans(texts: pa.Array, terms: np.ndarray, spans: list[list[Span]]) ->
                     own.append((TERM, s, e))
 
 
-def with_spans(docs: DataFrame, keep: list[str], terms: DataFrame | None = None) -> DataFrame:
-    """The columns ``keep`` of every document and ``spans``: kind, start and end
-    (in code points) of every entity by kind and start, then of every term.
-
-    terms: what ``disclosing_terms`` returned, found anew if left out.  Null and
-    empty texts have no spans; repeated rows stay.
-    """
+def _redacted(text: str | None, spans: list[Span]) -> str | None:
+    """The text with every span replaced by its kind in square brackets."""
+    done, pieces = 0, []
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            pieces += (text[done:start], f"[{kind.upper()}]")
+        done = max(done, end)
+    return "".join([*pieces, text[done:]]) if pieces else text
+
+
+def _marked(docs: DataFrame, keep: list[str], terms: DataFrame | None, redact: bool) -> DataFrame:
+    """``_text``, ``spans`` and the columns ``keep`` of every document; with
+    ``redact`` the text without its personal data, made in the same pass."""
     rows = small_batches(docs).select(F.col("text").alias("_text"), F.lit(None).cast(SPANS).alias("spans"), *keep)
-    for known in _parts(disclosing_terms(docs) if terms is None else terms):
-        def run(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+    parts = list(_parts(disclosing_terms(docs) if terms is None else terms))
+    for known in parts:
+        def run(batches: Iterator[pa.RecordBatch], known=known, last=known is parts[-1]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                texts = batch.column(0)
                 spans = [[(s["kind"], s["start"], s["end"]) for s in found] if found is not None else pattern_spans(text or "")
-                         for text, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-                _term_spans(batch.column(0), known.value, spans)
+                         for text, found in zip(texts.to_pylist(), batch.column(1).to_pylist())]
+                _term_spans(texts, known.value, spans)
+                if redact and last:
+                    texts = pa.array(map(_redacted, texts.to_pylist(), spans), pa.string())
                 column = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in own] for own in spans], batch.column(1).type)
-                yield pa.RecordBatch.from_arrays([batch.column(0), column, *batch.columns[2:]], names=batch.schema.names)
+                yield pa.RecordBatch.from_arrays([texts, column, *batch.columns[2:]], names=batch.schema.names)
 
         rows = rows.mapInArrow(run, rows.schema)
-    return rows.select(*keep, "spans")
+    return rows
+
+
+def with_spans(docs: DataFrame, keep: list[str], terms: DataFrame | None = None) -> DataFrame:
+    """The columns ``keep`` of every document and ``spans``: kind, start and end
+    (in code points) of every entity by kind and start, then of every term.
+
+    terms: what ``disclosing_terms`` returned, found anew if left out.  Null and
+    empty texts have no spans; repeated rows stay.  ``spans`` takes the place of a
+    kept column of that name.
+    """
+    keep = [c for c in keep if c.lower() != "spans"]
+    return _marked(docs, keep, terms, False).select(*keep, "spans")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with every entity and disclosing term replaced by its kind
     in square brackets; other columns stay as they are."""
-    plain = [f"_{i}" if c != "text" else c for i, c in enumerate(docs.columns)]
-    marked = with_spans(docs.toDF(*plain), plain)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column(at).to_pylist(), batch.column("spans").to_pylist()):
-                done = 0
-                pieces = []
-                for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-                    if s["start"] >= done:
-                        pieces += (text[done:s["start"]], f"[{s['kind'].upper()}]")
-                    done = max(done, s["end"])
-                texts.append("".join([*pieces, text[done:]]) if pieces else text)
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-
     names = docs.columns
-    at = names.index("text")
-    return marked.mapInArrow(run, docs.schema)
+    plain = docs.toDF(*(f"_{i}" if c != "text" else c for i, c in enumerate(names)))
+    clean = _marked(plain, [c for c in plain.columns if c != "text"], None, True)
+    return clean.select(*(F.col("_text" if c == "text" else f"_{i}").alias(c) for i, c in enumerate(names)))
 
 
 def _listed(spans: Column) -> Column:
