@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -94,11 +94,11 @@ def write_table(df: DataFrame, snapshot: str, sheets: str, order: list[str], don
     """Write ``df`` as a Parquet snapshot and, from there, as CSV sheets in the given
     order, without the columns that are lists.  Returns the number of rows.
 
-    The rows are counted while they are extracted, and again in both copies; a
-    difference is an error.  ``done`` is told each step.
+    The rows are counted at the source and in both copies; a difference is an error,
+    also where the source has changed in between.  ``done`` is told each step.
     """
-    spark, extracted = df.sparkSession, Observation()
-    df.observe(extracted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(snapshot)
+    spark, extracted = df.sparkSession, df.count()
+    df.write.mode("errorifexists").parquet(snapshot)
     if done:
         done(".to_parquet")
     copy = spark.read.parquet(snapshot)
@@ -106,7 +106,7 @@ def write_table(df: DataFrame, snapshot: str, sheets: str, order: list[str], don
     write_sheets(flat, sheets, [F.col(c) for c in order])
     if done:
         done(".to_csv")
-    counts = extracted.get["n"], copy.count(), read_sheets(spark, sheets, flat.schema).count()
+    counts = extracted, copy.count(), read_sheets(spark, sheets, flat.schema).count()
     if len(set(counts)) > 1:
         raise ValueError("{} rows extracted, {} in the snapshot, {} in the sheets".format(*counts))
     return counts[0]
