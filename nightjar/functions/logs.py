@@ -31,6 +31,11 @@ HTTP_CODE = r"HTTP error: (\d{3})"
 # the step mark a job prints once its file reached the cloud
 UPLOAD_MARK = "выгружено в облако"
 
+# a traceback's frame, 'FILE in FUNCTION' with or without '(arguments)', and its arrow
+# at the running line, '--> 120 ...'
+FRAME = r"(?s)^([/~].*?) in (?:<module>|[\p{L}\p{N}_]+)(?:\(.*\))?$"
+ARROW = r"(?s)^-+> ([0-9]+)(?:[ \t].*)?$"
+
 
 def console_text(line) -> Column:
     """A console line without its trailing carriage return."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparison import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from nightjar.plans import audit, changes, extracts, fires, jobs, nightly, quality, reports, uploads
+from nightjar.plans import audit, catalogue, changes, extracts, fires, incidents, jobs, nightly, quality, reports, trends, uploads
 
 PAIRS = [
     (extracts, "extract_window"), (extracts, "sales_source_extract"), (extracts, "month_windows"),
@@ -32,6 +32,9 @@ PAIRS = [
     (jobs, "orders_incremental_merge"), (jobs, "lines_current_state"),
     (fires, "fire_outcomes"), (fires, "host_outages"), (nightly, "nightly_run"), (changes, "closed_month_changes"),
     (uploads, "extract_coverage"), (uploads, "upload_lock_recovery"), (uploads, "published_files_check"),
+    (incidents, "run_durations"), (incidents, "lock_suspects"), (incidents, "failure_groups"),
+    (catalogue, "product_history"), (catalogue, "sales_as_sold"),
+    (trends, "shop_month_over_month"), (trends, "buyer_churn"),
 ]
 
 

@@ -8,8 +8,8 @@ import random
 
 import pytest
 
-from nightjar.operators.ranges import nearest_events
-from nightjar.plans import changes, fires, uploads
+from nightjar.operators.ranges import nearest_events, spans_around
+from nightjar.plans import changes, fires, incidents, uploads
 from nightjar.sources.lines import read_console, read_lines, read_schedules
 
 AT = dt.datetime(2020, 10, 14, 3, 0)
@@ -18,6 +18,7 @@ JOB = "/opt/jobs/load.sh"
 
 SCHEMAS = {
     "job_console": "log_file string, line_no int, line string",
+    "console_times": "log_file string, line_no int, written_at timestamp_ntz",
     "cloud_files": "host string, path string, size_bytes long, modified_at timestamp_ntz",
     "cron_syslog": "received_at timestamp_ntz, host string, line string",
     "heartbeat_lines": "host string, value string",
@@ -154,3 +155,45 @@ def test_swapped_times_swap_the_changes(spark, tmp_path):
     other = {"added": "removed", "removed": "added", "changed": "changed"}
     back = {tuple(r)[:2]: tuple(r)[3:] for r in changes.closed_month_changes(spark, folder, new, old).collect()}
     assert back == {k: (other[c], b, a) for k, (c, a, b) in found.items()}
+
+
+def test_spans_around_a_time_match_a_plain_search(spark):
+    rng = random.Random(3)
+    hosts = ["hot"] * 8 + ["b", "c", None]
+    at = lambda: AT + dt.timedelta(microseconds=rng.randrange(10**12))
+    points = [(i, rng.choice(hosts), at()) for i in range(200)] + [(200, "hot", None), (201, "alone", AT)]
+    spans = [(i, rng.choice(hosts), start, start + dt.timedelta(seconds=rng.choice([0, 0.5, 1, 64, 4000, 300_000]))) for i in range(300) for start in [at()]]
+    spans += [(300, "hot", points[0][2], points[0][2]), (301, "hot", None, AT), (302, "hot", AT + HOUR, AT)]
+    found = spans_around(spark.createDataFrame(points, "id int, host string, at timestamp_ntz"),
+                         spark.createDataFrame(spans, "no int, host string, start timestamp_ntz, end timestamp_ntz"), ["host"], "at", "start", "end").collect()
+    wanted = [(i, n) for i, h, t in points for n, g, a, b in spans if h and h == g and t and a and a <= t <= b]
+    assert sorted((r.id, r.span.no) for r in found) == sorted(wanted) and len(wanted) > 100
+
+
+def test_durations_and_lock_suspects(spark, tmp_path):
+    # made-up runs: the first is refused while the second and third are in progress
+    refused = console(AT, ["✔ .to_csv", LOCKED, "bye"], [WRITTEN])
+    beside, later, elsewhere = console(AT + MINUTE, ["x"]), console(AT + HOUR, ["x"]), console(AT, ["x"], host="b")
+    untimed = console(AT + 2 * HOUR, [LOCKED])
+    times = [(f, n, AT + n * MINUTE) for f, n, _ in refused] + [(f, n, AT + 4 * n * MINUTE - 5 * MINUTE) for f, n, _ in beside]
+    times += [(f, n, AT + HOUR) for f, n, _ in later] + [(f, n, AT + n * 2 * MINUTE) for f, n, _ in elsewhere]
+    times[1] = (*times[1][:2], times[1][2] + dt.timedelta(seconds=0.5))
+    folder = tables(spark, tmp_path, job_console=[*refused, *beside, *later, *elsewhere, *untimed, refused[3]], console_times=times + times[:4])
+    own = {(r.log_file, r.run_no): r for r in incidents.run_durations(spark, folder).collect()}
+    first, again = own[refused[0][0], 1], own[refused[0][0], 2]
+    assert (first.status, first.started_at, first.finished_at) == ("locked", times[1][2], AT + 5 * MINUTE)
+    assert (first.duration_s, first.answered_at, first.answer_s) == (179, AT + 4 * MINUTE, 119)
+    assert (again.status, again.duration_s, again.answer_s) == ("ok", 60, 60)
+    assert own[untimed[0][0], 1][4:] == (None,) * 5 and own[beside[0][0], 1].answered_at is None
+    found = {(r.log_file, r.suspect_log_file, r.suspect_run_no) for r in incidents.lock_suspects(spark, folder).collect()}
+    assert found == {(refused[0][0], beside[0][0], 1), (untimed[0][0], None, None)}
+
+
+def test_failures_with_one_call_path_are_one_group(spark, tmp_path):
+    # a made-up traceback: a frame with two arrows, one without, and a frame behind the error
+    trace = ["---> 7 before any frame", "~/in x/a.py in <module>", "      1 import b", "----> 2 b.run()", "--> 3 no", "/lib/b.py in run(self, *args)", "--->4 no", "ValueError: bad", "/lib/c.py in late"]
+    files = [console(AT + k * HOUR, trace) for k in (1, 0)] + [console(AT, ["ValueError: bad"], ["ValueError"], ["fine"], host="b")]
+    folder = tables(spark, tmp_path, job_console=[line for own in files for line in own] + files[0])
+    path = "~/in x/a.py:2 > /lib/b.py"
+    assert {tuple(r) for r in incidents.failure_groups(spark, folder).collect()} == {
+        ("ValueError", "bad", path, 2, AT, AT + HOUR), ("ValueError", "bad", None, 1, AT, AT), ("ValueError", None, None, 1, AT, AT)}
