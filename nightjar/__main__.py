@@ -2,6 +2,7 @@
 
     spark-submit -m nightjar sales --tables DIR --out DIR --start 2020-10-01 --end 2020-10-31
     spark-submit -m nightjar night --tables DIR --out DIR [--run-date 2020-10-31]
+    spark-submit -m nightjar catch-up --tables DIR --out DIR --start 2020-10-01 --end 2020-10-31
     spark-submit -m nightjar refresh --tables DIR --out DIR --as-of 2020-11-30T23:59:59
     spark-submit -m nightjar dictionaries --tables DIR --out DIR
     spark-submit -m nightjar orders-with-tags --tables DIR --out DIR --start ... --end ...
@@ -21,10 +22,10 @@ import datetime as dt
 import sys
 import uuid
 
-from nightjar.plans import audit, changes, fires, jobs, nightly, quality, reports, uploads
+from nightjar.plans import audit, catalogue, changes, fires, incidents, jobs, nightly, quality, recovery, reports, trends, uploads
 from nightjar.session import build_session
 
-REPORT_MODULES = (reports, audit, quality, fires, uploads, changes)
+REPORT_MODULES = (reports, audit, quality, fires, uploads, changes, incidents, catalogue, trends)
 
 
 def _report(name: str):
@@ -37,7 +38,7 @@ def _report(name: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="nightjar", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=["sales", "night", "refresh", "dictionaries", "orders-with-tags",
+    parser.add_argument("job", choices=["sales", "night", "catch-up", "refresh", "dictionaries", "orders-with-tags",
                                         "backfill", "merge-orders", "report"])
     parser.add_argument("name", nargs="?", help="report name (for the report job)")
     parser.add_argument("--tables", required=True, help="folder of the source tables (<name>.parquet)")
@@ -58,6 +59,10 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_sales_extract(spark, args.tables, args.out, *window, run_date=args.run_date)
     elif args.job == "night":
         nightly.run_night(spark, args.tables, args.out, args.run_date).show(truncate=False)
+    elif args.job == "catch-up":
+        if args.start is None:
+            parser.error("the catch-up job needs --start and --end")
+        recovery.run_catch_up(spark, args.tables, args.out, *window).show(truncate=False)
     elif args.job == "orders-with-tags":
         jobs.run_orders_with_tags(spark, args.tables, args.out, *window, run_date=args.run_date)
     elif args.job == "dictionaries":

@@ -240,17 +240,17 @@ def heartbeat_parse_job(spark: SparkSession, tables_dir: str, out_root: str | No
 
 # --- trailing two-month refresh -------------------------------------------------------------
 
-def _extract_at(t: Tables, at: dt.datetime, date_start=None, date_end=None) -> DataFrame:
+def extract_at(t: Tables, at: dt.datetime, date_start=None, date_end=None) -> DataFrame:
     return (sales_rows(t.sale_orders, t.order_lines, t.buyers, t.shops, t.products, date_start, date_end, as_of=at)
             .withColumn("month", F.trunc("order_date", "MM")))
 
 
-def refresh_window(table: VersionedTable, fresh: DataFrame, date_start, date_end) -> Version:
+def refresh_window(table: VersionedTable, fresh: DataFrame, date_start, date_end, base: Version | None = None) -> Version:
     """Replace the whole months of ``[date_start, date_end]`` in ``table`` with
     ``fresh`` restricted to the window, in one commit.  Months outside the
     window keep their folders; an empty ``fresh`` empties the window.  Refreshes of
-    other windows may run at the same time: one that was not the first to commit
-    begins again from the new version."""
+    other windows may run at the same time, also from one version ``base`` (default
+    newest): one that was not the first to commit begins again from the new version."""
     start, end = check_window(date_start, date_end)
     if start.day != 1 or month_bounds(end)[1] != end:
         raise ValueError("a refresh window must consist of whole months")
@@ -260,7 +260,7 @@ def refresh_window(table: VersionedTable, fresh: DataFrame, date_start, date_end
         months.append(m.isoformat())
         m = month_bounds(m)[1] + dt.timedelta(days=1)
     inside = fresh.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
-    return table.commit(inside, months, {"refreshed": f"{start}..{end}"}, again=True)
+    return table.commit(inside, months, {"refreshed": f"{start}..{end}"}, base, again=True)
 
 
 def run_last2month_refresh(spark: SparkSession, tables_dir: str, root: str,
@@ -271,7 +271,7 @@ def run_last2month_refresh(spark: SparkSession, tables_dir: str, root: str,
     t = Tables(spark, tables_dir)
     table = VersionedTable(spark, root, "month")
     start, end = trailing_months(as_of, months)
-    refresh_window(table, _extract_at(t, as_datetime(as_of), start, end), start, end)
+    refresh_window(table, extract_at(t, as_datetime(as_of), start, end), start, end)
     return table.read().select(*SALES_COLUMNS)
 
 
@@ -281,7 +281,7 @@ def sales_last2month_refresh(spark: SparkSession, tables_dir: str,
     months as of ``as_of``; returns the stored rows after the refresh."""
     t = Tables(spark, tables_dir)
     root = new_run_dir(spark, "sales_last2month")
-    VersionedTable(spark, root, "month").commit(_extract_at(t, as_datetime(stored_at)), [],
+    VersionedTable(spark, root, "month").commit(extract_at(t, as_datetime(stored_at)), [],
                                                 {"stored_at": str(stored_at)})
     return run_last2month_refresh(spark, tables_dir, root, as_of)
 

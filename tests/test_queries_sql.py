@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparison import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from nightjar.plans import audit, catalogue, changes, extracts, fires, incidents, jobs, nightly, quality, reports, trends, uploads
+from nightjar.plans import audit, catalogue, changes, extracts, fires, incidents, jobs, nightly, quality, recovery, reports, trends, uploads
 
 PAIRS = [
     (extracts, "extract_window"), (extracts, "sales_source_extract"), (extracts, "month_windows"),
@@ -35,6 +35,7 @@ PAIRS = [
     (incidents, "run_durations"), (incidents, "lock_suspects"), (incidents, "failure_groups"),
     (catalogue, "product_history"), (catalogue, "sales_as_sold"),
     (trends, "shop_month_over_month"), (trends, "buyer_churn"),
+    (recovery, "catch_up_run"), (recovery, "concurrent_refreshes"),
 ]
 
 

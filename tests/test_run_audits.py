@@ -9,7 +9,8 @@ import random
 import pytest
 
 from nightjar.operators.ranges import nearest_events, spans_around
-from nightjar.plans import changes, fires, incidents, uploads
+from nightjar.plans import changes, fires, incidents, recovery, uploads
+from nightjar.sinks.publish import manifest
 from nightjar.sources.lines import read_console, read_lines, read_schedules
 
 AT = dt.datetime(2020, 10, 14, 3, 0)
@@ -197,3 +198,24 @@ def test_failures_with_one_call_path_are_one_group(spark, tmp_path):
     path = "~/in x/a.py:2 > /lib/b.py"
     assert {tuple(r) for r in incidents.failure_groups(spark, folder).collect()} == {
         ("ValueError", "bad", path, 2, AT, AT + HOUR), ("ValueError", "bad", None, 1, AT, AT), ("ValueError", None, None, 1, AT, AT)}
+
+
+def test_an_extract_is_owed_until_its_latest_fire_ends_well(spark):
+    sales, last2, other = ("python 'sales_source.py'", "python 'sales_source-last2month.py'", "python 'stock.py'")
+    rows = [("a", sales, AT - 3 * 24 * HOUR, "ok"), ("a", sales, AT, "failed"), ("a", sales, AT + 20 * 24 * HOUR, "ok"), ("a", "dictionaries.py", AT, "missed"),
+            ("a", last2, AT, "missed"), ("a", last2, AT, "ok"), ("b", sales, AT, "ok"), ("b", other, AT, "missed")]
+    found = recovery.owed_extracts(spark.createDataFrame(rows, "host string, command string, fire_ts timestamp_ntz, outcome string"), AT.date() - dt.timedelta(9), dt.date(2020, 11, 30))
+    october, november = (dt.date(2020, 10, 1), dt.date(2020, 10, 31)), (dt.date(2020, 11, 1), dt.date(2020, 11, 30))
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "sales", *october, AT, True), ("a", "sales", *november, AT + 20 * 24 * HOUR, False), ("a", "dictionaries", None, None, AT, True),
+        ("a", "sales_last2month", dt.date(2020, 9, 1), october[1], AT, False), ("b", "sales", *october, AT, False)}
+
+
+def test_a_failed_extract_stops_no_other(spark, sf_small, tmp_path, monkeypatch):
+    fires_of = [("a", "sales_source.py", AT, "failed"), ("b", "sales_source.py", AT, "missed"), ("a", "orders_with_tags.py", AT, "missed")]
+    monkeypatch.setattr(recovery, "fire_outcomes", lambda *_: spark.createDataFrame(fires_of, "host string, command string, fire_ts timestamp_ntz, outcome string"))
+    whole = recovery.run_job
+    monkeypatch.setattr(recovery, "run_job", lambda spark, tables, out, job, day: whole(spark, tables if job == "sales" else "/none", out, job, day))
+    found = {(r.host, r.job): r.n_rows for r in recovery.run_catch_up(spark, sf_small, str(tmp_path)).collect()}
+    assert found["a", "sales"] == found["b", "sales"] > 0 and found["a", "orders_with_tags"] is None
+    assert manifest(spark, f"{tmp_path}/sales").count() == 1
