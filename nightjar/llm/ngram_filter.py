@@ -1,9 +1,10 @@
 """Scoring texts with an n-gram model kept in a Bloom filter.
 
-Counts are quantised by their logarithm, and an n-gram of level q is entered q
-times, once for each level up to its own (Talbot and Osborne, "Smoothed Bloom
-filter language models", 2007).  Probing level after level until one is missing
-gives the count back; a chance hit can only make it one level too high, as a rule.
+Counts are quantised by their logarithm, four levels to a doubling and counts below
+8 exactly.  An n-gram of level q is entered q times, once for each level up to its own
+(Talbot and Osborne, "Smoothed Bloom filter language models", 2007).  Probing level
+after level until one is missing gives the count back; a chance hit can only make it
+one level too high, as a rule.
 
 The filter is split into slices by the n-grams' leading bits.  All words and word
 pairs are entered, and every slice is as large as its entries need for the error
@@ -13,7 +14,10 @@ block of texts, go to their slices and the levels found there go back.
 
 A word's chance mixes that after the word before with that of the word alone.  The
 share of pairs seen once estimates how often a new text brings an unseen pair (Good
-and Turing); so much weight goes to the single word.
+and Turing); so much weight goes to the single word.  A pair counts with the least and
+the word before it with the most that their levels stand for, so apart from chance hits
+the chances after a word never sum to more than 1.  They sum to 1 where counts are
+below 8, and a token's chance is at most 1.25 x 1.25 times too small elsewhere.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from nightjar.sources.tables import read_table
 
 PROBES = 3
 FALSE_HITS = 0.01
-MAX_LEVEL = 40
+MAX_LEVEL = 160
 FREQUENT_WORDS = 1_000_000
 PART_WORDS = 1 << 22
 _BLOCK_BYTES = 8 << 20
@@ -76,10 +80,27 @@ class Filter:
     def __init__(self, bits: np.ndarray, parts: int = 1):
         self.bits, self.parts = bits, parts
 
+    @staticmethod
+    def level(counts: np.ndarray) -> np.ndarray:
+        """The level of every count, 1 for 1."""
+        shift = np.maximum(np.log2(counts).astype(np.int64) - 2, 0)
+        return 4 * shift + (counts.astype(np.int64) >> shift)
+
+    @staticmethod
+    def least(level: np.ndarray) -> np.ndarray:
+        """The smallest count of every level, 0 for level 0."""
+        shift = np.maximum(level // 4 - 1, 0)
+        return (level - 4 * shift) << shift
+
+    @staticmethod
+    def most(level: np.ndarray) -> np.ndarray:
+        """The greatest count of every level, 0 for level 0."""
+        return Filter.least(level + 1) - 1
+
     @staticmethod
     def size_for(counts: np.ndarray) -> int:
         """Bytes that keep chance hits at ``FALSE_HITS`` for n-grams with these counts."""
-        entries = int((np.log2(counts).astype(np.int64) + 1).sum())
+        entries = int(Filter.level(counts).sum())
         return 8 + int(entries * PROBES / -np.log(1 - FALSE_HITS ** (1 / PROBES)) / 8)
 
     @staticmethod
@@ -94,19 +115,15 @@ class Filter:
     def slice_of(cls, grams: np.ndarray, counts: np.ndarray, size: int) -> bytes:
         """The slice of ``size`` bytes for n-grams with these counts."""
         flags = np.zeros(size * 8, np.uint8)
-        levels = np.log2(counts).astype(np.int64) + 1
+        levels = cls.level(counts)
         for level in range(1, int(levels.max(initial=0)) + 1):
             for place in cls.places(grams[levels >= level], level, size * 8):
                 flags[place] = 1
         return np.packbits(flags, bitorder="little").tobytes()
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Estimated counts: the middle of the highest level held, 0 for none."""
-        return self.middle(self.levels(grams))
-
-    @staticmethod
-    def middle(level: np.ndarray) -> np.ndarray:
-        return np.where(level > 1, 0.75 * 2.0 ** level, level)
+        """Estimated counts: the least of the highest level held, 0 for none."""
+        return self.least(self.levels(grams))
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The highest level held of every n-gram, 0 for none."""
@@ -254,11 +271,13 @@ def score_documents(docs: DataFrame, training: Column, keep: list[str]) -> DataF
         sizes = np.array(block.column("sizes")[0].as_py())
         grams, at = _grams(block.column("kinds")[0].as_py(), block.column("place")[0].as_py(), sizes)
         level = np.concatenate([_unpacked(x, np.uint8) for x in found.sort_by("part").column("levels").to_pylist()])
-        single, double = np.split(Filter.middle(level.astype(np.int64))[at], 2)
+        single, double = np.split(level.astype(np.int64)[at], 2)
         starts = np.cumsum(sizes) - sizes
         before = np.roll(single, 1)
         before[starts] = single[-1]
-        chance = weight * np.minimum(double / np.maximum(before, double + 1), 1) + (1 - weight) * (single + 1) / mass
+        alone = (Filter.least(single) + 1) / mass
+        double = np.minimum(double, np.minimum(single, before))  # a pair is no more frequent than its words
+        chance = np.where(before > 0, weight * Filter.least(double) / np.maximum(Filter.most(before), 1) + (1 - weight) * alone, alone)
         columns = block.column("rows").combine_chunks().flatten().flatten()
         return pa.table([*columns, pa.array(sizes.astype(float)), pa.array(np.add.reduceat(np.log10(chance), starts))],
                         names=[*keep, "_known", "_base", "_rare", "_n", "score"])

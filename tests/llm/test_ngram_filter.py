@@ -19,10 +19,11 @@ def test_counts_come_back_from_the_filter():
     rng = np.random.default_rng(1)
     grams = rng.integers(0, 1 << 63, 40_000).astype(np.uint64)
     counts = rng.integers(2, 5000, 40_000)
-    parts, size = 16, 1 << 20
-    slices = [g.Filter.slice_of(grams[grams % 16 == p], counts[grams % 16 == p], size // parts) for p in range(parts)]
+    parts = 16
+    size = max(g.Filter.size_for(counts[grams % 16 == p]) for p in range(parts))
+    slices = [g.Filter.slice_of(grams[grams % 16 == p], counts[grams % 16 == p], size) for p in range(parts)]
     found = g.Filter(np.frombuffer(b"".join(slices), np.uint8), parts).counts(grams)
-    assert (found >= 1.5 * 2.0 ** np.floor(np.log2(counts))).all() and np.mean(found / counts > 2) < 0.05
+    assert (found > counts / 1.25).all() and (found >= counts)[counts < 8].all() and np.mean(found > counts) < 0.03
     unseen = g.Filter(np.frombuffer(b"".join(slices), np.uint8), parts).counts(rng.integers(0, 1 << 63, 40_000).astype(np.uint64))
     assert np.mean(unseen > 0) < 0.05
 
@@ -67,3 +68,34 @@ def test_pairs_seen_once_count(spark):
     docs = spark.createDataFrame([(0, "a b c d e f"), (1, "a b"), (2, "a c")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in g.score_documents(docs, g.F.col("doc_id") == 0, ["doc_id"]).collect()}
     assert score[1] > score[2] + 0.1
+
+
+def test_levels_are_read_back_as_their_bounds():
+    counts = np.arange(1, 5000)
+    level = g.Filter.level(counts)
+    assert (np.diff(level) >= 0).all() and (g.Filter.least(level) <= counts).all() and (counts <= g.Filter.most(level)).all()
+    assert (g.Filter.most(level) < 1.25 * g.Filter.least(level)).all() and (level[:8] == counts[:8]).all()
+    assert g.Filter.level(np.array([2 ** 40]))[0] < g.MAX_LEVEL and g.Filter.least(np.array([0]))[0] == g.Filter.most(np.array([0]))[0] == 0
+
+
+@pytest.mark.parametrize("times", [1, 40])
+def test_scores_are_those_of_an_exact_model(spark, times):
+    learnt = ["x a", "x b", "x c x a", "x b x c", "y", "y y x"] * times
+    asked = ["x a", "x x", "unseen x b", "y unseen", "", "a a a"]
+    words = Counter(w for t in learnt for w in [*t.split(), None])
+    both = Counter(p for t in learnt for p in zip([None, *t.split()], [*t.split(), None]))
+    n, v = sum(words.values()), len(words)
+    weight = 1 - (sum(c == 1 for c in both.values()) + 1) / (n + 2)
+
+    def chance(before, word):
+        alone = (words[word] + 1) / (n + v + 1)
+        return weight * both[before, word] / words[before] + (1 - weight) * alone if before in words else alone
+
+    assert all(math.isclose(sum(chance(h, w) for w in [*words, "unseen"]), 1) for h in [*words, "unseen"])
+    docs = spark.createDataFrame([(i, t, i < len(learnt)) for i, t in enumerate(learnt + asked)], "doc_id long, text string, learnt boolean")
+    score = {r.doc_id: r.score for r in g.score_documents(docs, g.F.col("learnt"), ["doc_id"]).collect()}
+    for i, t in enumerate(asked, len(learnt)):
+        exact = sum(math.log10(chance(h, w)) for h, w in zip([None, *t.split()], [*t.split(), None]))
+        below = exact - score[i]
+        assert -1e-9 <= below <= (len(t.split()) + 1) * 2 * math.log10(1.25)
+        assert times > 1 or below < 1e-9  # all counts are below 8
