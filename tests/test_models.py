@@ -31,3 +31,18 @@ def test_buyer_features_keep_one_row_per_buyer(spark, tmp_path):
     assert {(r.buyer_id, r.recency_days, r.frequency, r.monetary, r.n_categories, r.segment) for r in found.collect()} == {
         (7, 2, 2, 12.0, 2, "retail"), (8, 0, 1, 6.0, 0, "unknown")}
     assert not [f for f in found.inputFiles() if "order_lines" in f]
+
+
+def test_run_failure_risk_parses_the_console_once(spark, tmp_path):
+    def run(host, day, command, *lines):
+        log = f"/var/log/bi/{host}/load/202010{day:02d}_000100.log"
+        return [(log, i, line) for i, line in enumerate((f"[etl@{host} ~]$ {command}", *lines), 1)]
+
+    console = [row for day in range(1, 9) for row in run("one", day, "/opt/load.sh", "✔ .to_csv") + run("two", day, "/opt/load.sh", "ValueError: no rows")]
+    folder = _write(spark, tmp_path, job_console=(console, "log_file string, line_no int, line string"),
+                    schedule_lines=([("one", 1, "1 0 * * * /opt/load.sh"), ("two", 1, "1 0 * * * /opt/load.sh")], "host string, line_no int, line string"))
+    risk = models.run_failure_risk(spark, folder)
+    rows = risk.collect()
+    assert len(rows) == 14 and {(r.host, r.n_past_runs, r.past_failure_rate) for r in rows} == {("one", 8, 0.0), ("two", 8, 1.0)}
+    assert max(r.p_fail for r in rows if r.host == "one") < min(r.p_fail for r in rows if r.host == "two")
+    assert not [f for f in risk.inputFiles() if "job_console" in f]
