@@ -9,6 +9,7 @@ import random
 import pytest
 
 from nightjar.operators.ranges import nearest_events, spans_around
+from nightjar.operators.runlog import distinct_lines
 from nightjar.plans import changes, fires, incidents, recovery, uploads
 from nightjar.sinks.publish import manifest
 from nightjar.sources.lines import read_console, read_lines, read_schedules
@@ -219,3 +220,11 @@ def test_a_failed_extract_stops_no_other(spark, sf_small, tmp_path, monkeypatch)
     found = {(r.host, r.job): r.n_rows for r in recovery.run_catch_up(spark, sf_small, str(tmp_path)).collect()}
     assert found["a", "sales"] == found["b", "sales"] > 0 and found["a", "orders_with_tags"] is None
     assert manifest(spark, f"{tmp_path}/sales").count() == 1
+
+
+def test_console_lines_are_dealt_out_before_they_are_grouped(spark):
+    rows = [("/var/log/bi/a/load/20201014_030000.log", n % 500, f"line {n % 500}") for n in range(1000)]
+    lines = distinct_lines(spark.createDataFrame(rows, SCHEMAS["job_console"]).coalesce(1))
+    assert sorted((r.line_no, r.line, r._copies) for r in lines.collect()) == [(n, f"line {n}", 2) for n in range(500)]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")  # the plan's first step stands last
