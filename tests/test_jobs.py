@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from nightjar.functions.logs import console_text
+from nightjar.operators.sales import lines_of
 from nightjar.plans import extracts, jobs
 from nightjar.plans.jobs import run_window
 from nightjar.plans.quality import delivery_fields
@@ -54,3 +55,14 @@ def test_a_run_restarted_after_midnight_keeps_its_month(spark, sf_small, tmp_pat
 def test_a_console_line_loses_one_carriage_return(spark):
     df = spark.createDataFrame([("a\r\r",), ("a\r",), ("a\r\n",), ("a",)], "line string")
     assert [r[0] for r in df.select(console_text("line")).collect()] == ["a\r", "a", "a\r\n", "a"]
+
+
+def test_lines_of_other_orders_are_left_out_before_the_join(spark):
+    lines = spark.range(60_000).selectExpr("id div 3 as order_id", "cast(id % 3 as int) as line_no")
+    for step in (1, 7, 40_000):
+        orders = spark.range(0, 20_000, step).withColumnRenamed("id", "order_id")
+        n = orders.count()
+        found = lines_of(lines, orders, n)
+        assert found.columns == lines.columns and found.distinct().count() == found.count()
+        assert found.join(orders, "order_id").count() == 3 * n
+        assert found.count() <= 3 * n + 60_000 // 5
