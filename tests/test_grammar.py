@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightjar.functions.dates import parse_stamp
+from nightjar.functions.logs import CONSOLE_FILE, console_file_start
 from nightjar.operators import cron as C
 from nightjar.operators import runlog as R
 
@@ -132,3 +133,13 @@ def test_cron_commands_keep_special_characters(spark):
 def test_stamp_validation(spark, text, ok):
     value = spark.createDataFrame([(text,)], "v string").select(parse_stamp(F.col("v"))).first()[0]
     assert (value is not None) == ok
+
+
+def test_a_console_file_name_is_matched_once(spark):
+    start = dt.datetime(2020, 10, 14, 3, 0, 59)
+    names = {"/var/log/bi/a/load/20201014_030059.log": start, "x/a/load/20201014_030059.log": start, "/load/20201014_030059.log": None,
+             "/var/log/bi/a/load/20201014_030060.log": None, "/var/log/bi/a/load/20201314_030059.log": None,
+             "/var/log/bi/a/load/20201014_030059.log.1": None, "/var/log/bi/a/load/120201014_030059.log": None, None: None}
+    found = spark.createDataFrame([(n,) for n in names], "name string").select("name", console_file_start("name").alias("at"))
+    assert {r.name: r["at"] for r in found.collect()} == names
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(CONSOLE_FILE) == 1
