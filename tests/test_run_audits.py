@@ -61,6 +61,15 @@ def test_a_file_in_several_splits_is_numbered_from_its_top(spark, tmp_path):
     assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.line) for r in found) == sorted((f, n, t) for f, own in files.items() for n, t in enumerate(own, 1))
 
 
+def test_small_files_are_read_once(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / name).write_text("1\n2\n3\n")
+    df = read_lines(spark, str(tmp_path))
+    for name in "abc":  # as many bytes in fewer lines: numbers from an earlier reading would be wrong
+        (tmp_path / name).write_text("1\n2 3\n")
+    assert sorted((r.path[-1], r.line_no, r.line) for r in df.collect()) == [(name, n, line) for name in "abc" for n, line in ((1, "1"), (2, "2 3"))]
+
+
 def test_the_audits_start_from_files(spark, tmp_path):
     (tmp_path / "logs/a/load").mkdir(parents=True)
     (tmp_path / "crontabs").mkdir()
